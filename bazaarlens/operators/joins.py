@@ -1,0 +1,23 @@
+"""Size-checked broadcast joins.
+
+A side is broadcast only after counting it against a bound; above the bound
+the join falls back to Spark's shuffle join, which scales with the data.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup that is shipped whole to every task.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df``.
+
+    The count reads at most ``max_rows + 1`` rows, so the check itself is
+    bounded.
+    """
+    small = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if small else df
