@@ -8,7 +8,6 @@ over a ``listings`` table, for cross-checking in another engine.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from bazaarlens.operators import insights as ops
 from bazaarlens.plans.common import PREPARED_ROWS_SQL, load_prepared
@@ -285,16 +284,3 @@ FROM (SELECT categoryTitle, count(*) AS listings FROM listings GROUP BY category
 LEFT JOIN category_labels c ON l.categoryTitle = c.category_title
 """
 
-
-def prepared_listings_columns(prepared: DataFrame) -> DataFrame:
-    """The columns reported for prepared rows."""
-    return prepared.select(
-        "_id",
-        "vendor_id",
-        "price",
-        "primaryPrice",
-        "vendor_freeShippingToIran",
-        "vendor_freeShippingToSameCity",
-        "discount",
-        F.col("_score"),
-    )
