@@ -50,25 +50,42 @@ def _long(row_df: DataFrame, items: list) -> DataFrame:
     return row_df.select(F.inline(F.array(*items)))
 
 
+def _family(dtype: T.DataType) -> str:
+    """Columns of one family share one typed unpivot: integral, fractional, boolean or text."""
+    if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
+        return "bigint"
+    if isinstance(dtype, (T.FloatType, T.DoubleType)):
+        return "double"
+    if isinstance(dtype, T.BooleanType):
+        return "boolean"
+    return "string"
+
+
 def distinct_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Exact distinct values per column, a present NULL counted as one value.
 
-    One aggregate; Spark rewrites the distinct counts into a single expanded
-    aggregation that deduplicates (column, value) pairs across the cluster.
+    Columns are unpivoted per type family to (column, value) and deduplicated in
+    one shuffle of distinct pairs per family, so the cost does not grow with a
+    separate pass per column, and values keep their type (no text conversion).
     """
-    aggs = []
-    for c in cols:
-        aggs.append(F.count_distinct(F.col(c)).alias(f"d_{c}"))
-        aggs.append(F.max(F.col(c).isNull().cast("int")).alias(f"n_{c}"))
-    row = df.agg(*aggs)
-    items = [
-        F.struct(
-            F.lit(c).alias("column_name"),
-            (F.col(f"d_{c}") + F.coalesce(F.col(f"n_{c}"), F.lit(0))).cast("bigint").alias("distinct_values"),
+    cols = list(cols)
+    families: dict[str, list[tuple[int, str]]] = {}
+    for i, c in enumerate(cols):
+        families.setdefault(_family(df.schema[c].dataType), []).append((i, c))
+    parts = []
+    for fam, members in families.items():
+        stacked = df.select(
+            F.inline(F.array(*[F.struct(F.lit(i).alias("_i"), F.col(c).cast(fam).alias("_v")) for i, c in members]))
         )
-        for c in cols
-    ]
-    return _long(row, items)
+        pairs = stacked.groupBy("_i", "_v").agg(F.lit(1).alias("_one"))
+        parts.append(pairs.groupBy("_i").agg(F.count(F.lit(1)).alias("distinct_values")))
+    counted = parts[0]
+    for p in parts[1:]:
+        counted = counted.unionByName(p)
+    names = df.sparkSession.createDataFrame([(i, c) for i, c in enumerate(cols)], "_i int, column_name string")
+    return names.join(counted, "_i", "left").select(
+        "column_name", F.coalesce(F.col("distinct_values"), F.lit(0)).cast("bigint").alias("distinct_values")
+    )
 
 
 def column_roles(df: DataFrame) -> DataFrame:
