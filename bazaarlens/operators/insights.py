@@ -165,7 +165,12 @@ def active_sales_summary(prepared: DataFrame) -> DataFrame:
 def delivery_crosstab(prepared: DataFrame, wide: bool = False) -> DataFrame:
     """Counts of has_delivery by vendor_has_delivery, long or pivoted."""
     if wide:
-        return prepared.groupBy("has_delivery").pivot("vendor_has_delivery", [True, False]).count()
+        v = F.col("vendor_has_delivery")
+        return prepared.groupBy("has_delivery").agg(
+            F.count_if(v).alias("vendor_delivery"),
+            F.count_if(~v).alias("vendor_no_delivery"),
+            F.count_if(v.isNull()).alias("vendor_unknown"),
+        )
     return prepared.groupBy("has_delivery", "vendor_has_delivery").agg(F.count(F.lit(1)).alias("listings"))
 
 

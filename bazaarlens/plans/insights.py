@@ -284,3 +284,17 @@ FROM (SELECT categoryTitle, count(*) AS listings FROM listings GROUP BY category
 LEFT JOIN category_labels c ON l.categoryTitle = c.category_title
 """
 
+
+
+def delivery_crosstab_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listing delivery (rows) against vendor delivery (columns true, false and NULL), pivoted."""
+    return ops.delivery_crosstab(load_prepared(spark, data_dir), wide=True)
+
+
+DELIVERY_CROSSTAB_WIDE_SQL = PREPARED_ROWS_SQL + """
+SELECT has_delivery,
+       count(*) FILTER (WHERE vendor_has_delivery) AS vendor_delivery,
+       count(*) FILTER (WHERE NOT vendor_has_delivery) AS vendor_no_delivery,
+       count(*) FILTER (WHERE vendor_has_delivery IS NULL) AS vendor_unknown
+FROM prepared GROUP BY has_delivery
+"""

@@ -22,6 +22,7 @@ CASES = [
     (plans.city_threshold_by_price_bin, plans.CITY_THRESHOLD_BY_PRICE_BIN_SQL),
     (plans.national_by_city_threshold_bin, plans.NATIONAL_BY_CITY_THRESHOLD_BIN_SQL),
     (plans.delivery_crosstab, plans.DELIVERY_CROSSTAB_SQL),
+    (plans.delivery_crosstab_wide, plans.DELIVERY_CROSSTAB_WIDE_SQL),
     (plans.media_impact, plans.MEDIA_IMPACT_SQL),
     (plans.flag_score_comparison, plans.FLAG_SCORE_COMPARISON_SQL),
     (plans.category_label_lookup, plans.CATEGORY_LABEL_LOOKUP_SQL),
