@@ -11,6 +11,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import OneHotEncoder, StringIndexer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -305,3 +308,55 @@ def iqr_filter(df: DataFrame, cols: Sequence[str], accuracy: int = OUTLIER_ACCUR
 
 def is_numeric_type(dtype: T.DataType) -> bool:
     return isinstance(dtype, (T.IntegerType, T.LongType, T.DoubleType, T.FloatType, T.ShortType, T.ByteType, T.DecimalType))
+
+
+@dataclass
+class Preprocessed:
+    """Training and test tables filled and encoded from training statistics only."""
+
+    train: DataFrame
+    test: DataFrame
+    medians: MedianFill
+    modes: ModeFill
+    encoded: list[str]
+
+
+def preprocess(
+    train: DataFrame,
+    test: DataFrame,
+    numeric: Sequence[str],
+    categorical: Sequence[str],
+    max_distinct: int = MAX_DISTINCT,
+) -> Preprocessed:
+    """Fill numeric NULLs with training medians and categorical NULLs with training modes,
+    then one-hot encode the categorical columns with at most ``max_distinct`` values.
+
+    Everything is fitted on ``train``; ``test`` only has the fitted state applied,
+    so test rows can never change a fill or an encoding.
+    """
+    medians = fit_median_fill(train, numeric)
+    modes = fit_mode_fill(train, categorical)
+    filled_train = modes.transform(medians.transform(train))
+    filled_test = modes.transform(medians.transform(test))
+    card = filled_train.agg(*[F.count_distinct(c).alias(c) for c in categorical]).collect()[0] if categorical else {}
+    encode = [c for c in categorical if card[c] <= max_distinct]
+    if not encode:
+        return Preprocessed(filled_train, filled_test, medians, modes, [])
+    stages = []
+    for c in encode:
+        stages.append(StringIndexer(inputCol=c, outputCol=f"_{c}_idx", handleInvalid="keep"))
+    stages.append(
+        OneHotEncoder(inputCols=[f"_{c}_idx" for c in encode], outputCols=[f"_{c}_vec" for c in encode], handleInvalid="keep")
+    )
+    model = Pipeline(stages=stages).fit(filled_train)
+    sizes = {c: len(m.labels) for c, m in zip(encode, model.stages[:-1])}
+
+    def expand(df: DataFrame) -> DataFrame:
+        out = model.transform(df)
+        cols = [c for c in df.columns if c not in encode]
+        for c in encode:
+            arr = vector_to_array(F.col(f"_{c}_vec"))
+            cols += [arr[i].alias(f"{c}_{i}") for i in range(sizes[c])]
+        return out.select(*cols)
+
+    return Preprocessed(expand(filled_train), expand(filled_test), medians, modes, encode)

@@ -127,14 +127,20 @@ def labelled(df: DataFrame, fills: dict[str, float | None], features: Sequence[s
 
 
 def with_split(df: DataFrame, weights: Sequence[float], names: Sequence[str], seed: int) -> DataFrame:
-    """``df`` with a ``split`` column from ``randomSplit`` (each row drawn independently).
+    """``df`` with a ``split`` column: each row drawn independently with the given weights.
 
-    ``randomSplit`` sorts each partition before sampling, so the assignment
-    depends only on the data, the seed and the input partitioning.
+    One seeded uniform draw per row in a single pass (no sort, no rescan per
+    split). The draw depends on the data, the seed and the input partitioning,
+    so callers write the result once to fix the assignment.
     """
-    parts = df.randomSplit(list(weights), seed)
-    out = None
-    for name, part in zip(names, parts):
-        tagged = part.withColumn("split", F.lit(name))
-        out = tagged if out is None else out.unionByName(tagged)
-    return out
+    total = float(sum(weights))
+    # the draw is materialised once, then compared with every bound
+    drawn = df.withColumn("_u", F.rand(seed))
+    u = F.col("_u")
+    bound = 0.0
+    expr = None
+    for name, w in zip(names[:-1], weights[:-1]):
+        bound += w / total
+        expr = F.when(u < F.lit(bound), F.lit(name)) if expr is None else expr.when(u < F.lit(bound), F.lit(name))
+    last = F.lit(names[-1])
+    return drawn.withColumn("split", last if expr is None else expr.otherwise(last)).drop("_u")

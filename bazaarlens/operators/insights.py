@@ -51,8 +51,22 @@ def score_by_price_bin_right_closed(prepared: DataFrame, n: int = 10) -> DataFra
     return out.select("bin", "lower", "upper", "bin_center", "listings", "avg_score")
 
 
-def threshold_by_bin(prepared: DataFrame, bin_on: str, threshold: str, n: int = 10) -> DataFrame:
-    """Mean free-shipping ``threshold`` and count per floor bin of ``bin_on``."""
+def threshold_by_bin(prepared: DataFrame, bin_on: str, threshold: str, n: int = 10, bins: str = "floor") -> DataFrame:
+    """Mean free-shipping ``threshold`` and count per bin of ``bin_on``.
+
+    ``bins='floor'`` uses equal-width floor bins (the maximum in an extra bin);
+    ``bins='right_closed'`` uses the n intervals (e_b, e_(b+1)] on even edges,
+    where the count is of non-NULL thresholds and all n intervals appear.
+    """
+    if bins == "right_closed":
+        out = right_closed_summary(
+            prepared,
+            bin_on,
+            n,
+            [F.avg(threshold).alias("avg_threshold"), F.count(threshold).alias("listings")],
+            fill={"listings": 0},
+        )
+        return out.select("bin", "lower", "upper", "bin_center", "avg_threshold", "listings")
     out = binned_summary(
         prepared, bin_on, n, [F.avg(threshold).alias("avg_threshold"), F.count(F.lit(1)).alias("listings")]
     )
@@ -220,7 +234,7 @@ def category_label_lookup(listings: DataFrame, labels: DataFrame) -> DataFrame:
     """Listings per category title with its English label, or the title itself.
 
     Titles are grouped first, so only one row per distinct title meets the
-    lookup; the lookup side is a small reference table joined by broadcast.
+    lookup; the lookup side is a small table joined by broadcast after a size check.
     """
     per_title = listings.groupBy("categoryTitle").agg(F.count(F.lit(1)).alias("listings"))
     return translate_titles(per_title, labels, "categoryTitle", "label").select("categoryTitle", "label", "listings")

@@ -78,3 +78,23 @@ def test_edge_mode_and_median_fill(spark):
 def test_listing_levels_source_rows(spark, sf001):
     rows = plans.cleaned_listings(spark, sf001)
     assert rows.count() == read_listings(spark, sf001).dropna(subset=rows.columns).count()
+
+
+def test_preprocess_fits_on_train_only(spark):
+    train = spark.createDataFrame([(1.0, "a"), (2.0, "b"), (3.0, "a"), (None, None)], "x double, s string")
+    test = spark.createDataFrame([(100.0, "z"), (None, None)], "x double, s string")
+    out = ops.preprocess(train, test, ["x"], ["s"])
+    rows = out.test.collect()
+    assert rows[1].x == 2.0
+    # unseen 'z' and the filled mode 'a' are encoded from training levels only
+    assert (rows[0].s_0, rows[0].s_1) == (0.0, 0.0)
+    assert (rows[1].s_0, rows[1].s_1) == (1.0, 0.0)
+
+
+def test_threshold_right_closed_bins(spark):
+    from bazaarlens.operators.insights import threshold_by_bin
+
+    df = spark.createDataFrame([(0.0, 1.0), (5.0, None), (10.0, 3.0)], "price double, t double")
+    rows = threshold_by_bin(df, "price", "t", n=2, bins="right_closed").orderBy("bin").collect()
+    assert [(r.bin, r.listings) for r in rows] == [(0, 0), (1, 1)]
+    assert rows[1].avg_threshold == 3.0
