@@ -57,7 +57,12 @@ def score_by_price_bin_right_closed(spark: SparkSession, data_dir: str) -> DataF
     return ops.score_by_price_bin_right_closed(load_prepared(spark, data_dir))
 
 
-def _right_closed_sql(value: str, n: int) -> str:
+def _right_closed_sql(
+    value: str,
+    n: int,
+    aggs: str = "count(*) AS listings, avg(_score) AS avg_score",
+    out: str = "coalesce(per_bin.listings, 0) AS listings, per_bin.avg_score",
+) -> str:
     whens = " ".join(
         f"WHEN {value} <= {'hi' if b + 1 == n else f'lo + CAST({b + 1} AS DOUBLE) * w'} THEN {b}" for b in range(n)
     )
@@ -67,14 +72,14 @@ def _right_closed_sql(value: str, n: int) -> str:
 , binned AS (
     SELECT p.*, CASE WHEN {value} IS NULL OR {value} <= lo THEN NULL {whens} END AS bin
     FROM prepared p CROSS JOIN bounds)
-, per_bin AS (SELECT bin, count(*) AS listings, avg(_score) AS avg_score FROM binned WHERE bin IS NOT NULL GROUP BY bin)
+, per_bin AS (SELECT bin, {aggs} FROM binned WHERE bin IS NOT NULL GROUP BY bin)
 , grid AS (
     SELECT CAST(g.range AS INTEGER) AS bin,
            CASE WHEN g.range = 0 THEN lo ELSE lo + CAST(g.range AS DOUBLE) * w END AS lower,
            CASE WHEN g.range = {n - 1} THEN hi ELSE lo + CAST(g.range + 1 AS DOUBLE) * w END AS upper
     FROM range(0, {n}) g CROSS JOIN bounds)
 SELECT grid.bin, lower, upper, (lower + upper) / CAST(2 AS DOUBLE) AS bin_center,
-       coalesce(per_bin.listings, 0) AS listings, per_bin.avg_score
+       {out}
 FROM grid LEFT JOIN per_bin ON grid.bin = per_bin.bin
 """
 
@@ -298,3 +303,36 @@ SELECT has_delivery,
        count(*) FILTER (WHERE vendor_has_delivery IS NULL) AS vendor_unknown
 FROM prepared GROUP BY has_delivery
 """
+
+
+def national_threshold_by_price_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean nationwide free-shipping threshold per right-closed price interval (ten even intervals)."""
+    return ops.threshold_by_bin(load_prepared(spark, data_dir), "price", "vendor_freeShippingToIran", bins="right_closed")
+
+
+def city_threshold_by_price_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean same-city free-shipping threshold per right-closed price interval."""
+    return ops.threshold_by_bin(
+        load_prepared(spark, data_dir), "price", "vendor_freeShippingToSameCity", bins="right_closed"
+    )
+
+
+def national_by_city_threshold_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean nationwide threshold per right-closed interval of the same-city threshold."""
+    return ops.threshold_by_bin(
+        load_prepared(spark, data_dir), "vendor_freeShippingToSameCity", "vendor_freeShippingToIran", bins="right_closed"
+    )
+
+
+def _interval_sql(value: str, threshold: str) -> str:
+    return PREPARED_ROWS_SQL + _right_closed_sql(
+        value,
+        10,
+        f"avg({threshold}) AS avg_threshold, count({threshold}) AS listings",
+        "per_bin.avg_threshold, coalesce(per_bin.listings, 0) AS listings",
+    )
+
+
+NATIONAL_THRESHOLD_BY_PRICE_INTERVAL_SQL = _interval_sql("price", "vendor_freeShippingToIran")
+CITY_THRESHOLD_BY_PRICE_INTERVAL_SQL = _interval_sql("price", "vendor_freeShippingToSameCity")
+NATIONAL_BY_CITY_THRESHOLD_INTERVAL_SQL = _interval_sql("vendor_freeShippingToSameCity", "vendor_freeShippingToIran")

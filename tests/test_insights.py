@@ -23,6 +23,9 @@ CASES = [
     (plans.national_by_city_threshold_bin, plans.NATIONAL_BY_CITY_THRESHOLD_BIN_SQL),
     (plans.delivery_crosstab, plans.DELIVERY_CROSSTAB_SQL),
     (plans.delivery_crosstab_wide, plans.DELIVERY_CROSSTAB_WIDE_SQL),
+    (plans.national_threshold_by_price_interval, plans.NATIONAL_THRESHOLD_BY_PRICE_INTERVAL_SQL),
+    (plans.city_threshold_by_price_interval, plans.CITY_THRESHOLD_BY_PRICE_INTERVAL_SQL),
+    (plans.national_by_city_threshold_interval, plans.NATIONAL_BY_CITY_THRESHOLD_INTERVAL_SQL),
     (plans.media_impact, plans.MEDIA_IMPACT_SQL),
     (plans.flag_score_comparison, plans.FLAG_SCORE_COMPARISON_SQL),
     (plans.category_label_lookup, plans.CATEGORY_LABEL_LOOKUP_SQL),
