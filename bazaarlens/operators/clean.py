@@ -33,7 +33,11 @@ IQR_K = 1.5
 
 def null_shares(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Per column: null_count and null_share = NULL rows / all rows (one pass)."""
-    cols = list(cols or df.columns)
+    cols = list(df.columns if cols is None else cols)
+    if not cols:
+        return df.sparkSession.createDataFrame(
+            [], "_pos int, column_name string, null_count bigint, null_share double, rows bigint"
+        )
     row = df.agg(F.count(F.lit(1)).alias("_rows"), *[F.count_if(F.col(c).isNull()).alias(f"n_{c}") for c in cols])
     items = [
         F.struct(
@@ -212,6 +216,11 @@ class ModeFill:
 
 
 def fit_mode_fill(df: DataFrame, cols: Sequence[str]) -> ModeFill:
+    if not cols:
+        empty = df.sparkSession.createDataFrame(
+            [], "column_name string, fill_value string, fill_count bigint, filled_rows bigint"
+        )
+        return ModeFill(values={}, stats=empty)
     nulls = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols]).collect()[0] if cols else {}
     m = modes(df, cols)
     rows = m.collect()

@@ -102,20 +102,24 @@ def string_index_levels(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return freq.withColumn("index", (F.row_number().over(w) - 1).cast("int"))
 
 
-def one_hot(df: DataFrame, col: str, keep: Sequence[str] = ("_id",)) -> DataFrame:
+def one_hot(df: DataFrame, col: str, keep: Sequence[str] = ("_id",), min_levels: int = 0) -> DataFrame:
     """Indicator columns ``<col>_<i>`` by frequency index; NULL and unseen values give all 0.
 
     MLlib's StringIndexer (frequency order, ties alphabetical) keeps an extra
     index for invalid values, which OneHotEncoder's dropLast removes, so k
-    levels give k indicator columns.
+    levels give k indicator columns; at least ``min_levels`` columns are
+    returned (all 0.0 beyond the observed levels) so the schema is stable.
     """
+    if df.where(F.col(col).isNotNull()).limit(1).count() == 0:
+        return df.select(*keep, *[F.lit(0.0).alias(f"{col}_{i}") for i in range(min_levels)])
     indexer = StringIndexer(inputCol=col, outputCol=f"_{col}_idx", handleInvalid="keep", stringOrderType="frequencyDesc")
     model = indexer.fit(df)
     k = len(model.labels)
     encoder = OneHotEncoder(inputCols=[f"_{col}_idx"], outputCols=[f"_{col}_vec"], dropLast=True, handleInvalid="keep")
     encoded = encoder.fit(model.transform(df)).transform(model.transform(df))
     arr = vector_to_array(F.col(f"_{col}_vec"))
-    return encoded.select(*keep, *[arr[i].alias(f"{col}_{i}") for i in range(k)])
+    pads = [F.lit(0.0).alias(f"{col}_{i}") for i in range(k, min_levels)]
+    return encoded.select(*keep, *[arr[i].alias(f"{col}_{i}") for i in range(k)], *pads)
 
 
 def labelled(df: DataFrame, fills: dict[str, float | None], features: Sequence[str] = FEATURES, id_col: str = "_id") -> DataFrame:

@@ -18,6 +18,8 @@ from bazaarlens.sources.listings import read_listings
 
 log = logging.getLogger(__name__)
 
+# Listing statuses: three titles, so three indicator columns at least.
+STATUS_LEVELS = 3
 SPLIT_SEED = 42
 SPLIT_WEIGHTS = (0.8, 0.2)
 SPLIT_NAMES = ("train", "test")
@@ -135,7 +137,7 @@ STRING_INDEX_LEVELS_SQL = (
 
 def status_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-hot indicators of the listing status title, by frequency index."""
-    return ops.one_hot(read_listings(spark, data_dir), "status_title")
+    return ops.one_hot(read_listings(spark, data_dir), "status_title", min_levels=STATUS_LEVELS)
 
 
 STATUS_ONE_HOT_SQL = """
