@@ -19,7 +19,7 @@ from bazaarlens.operators import clean as ops
 from bazaarlens.operators import insights as ins
 from bazaarlens.plans.common import PREPARED_ROWS_SQL, load_prepared
 from bazaarlens.plans.profile import ALL_COLUMNS, STRING_COLUMNS
-from bazaarlens.session import fresh_path
+from bazaarlens.session import write_table
 from bazaarlens.sources.listings import LISTINGS_SCHEMA, read_listings
 
 log = logging.getLogger(__name__)
@@ -46,8 +46,7 @@ NUMERIC_OR_BOOLEAN = [
 
 
 def _write(df: DataFrame, name: str) -> str:
-    path = fresh_path(df.sparkSession, name)
-    df.write.mode("errorifexists").parquet(path)
+    path = write_table(df, name)
     log.info("wrote %s to %s", name, path)
     return path
 
@@ -65,12 +64,12 @@ def listings_without_sparse_columns(spark: SparkSession, data_dir: str) -> DataF
     return ops.drop_sparse_columns(read_listings(spark, data_dir))
 
 
-def _share_sql(c: str) -> str:
+def null_share_sql(c: str) -> str:
     return f"CAST(count(*) FILTER (WHERE {c} IS NULL) AS DOUBLE) / CAST(count(*) AS DOUBLE)"
 
 
 DROP_SPARSE_COLUMNS_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{c}' AS column_name, {_share_sql(c)} AS null_share, {_share_sql(c)} <= CAST(0.2 AS DOUBLE) AS kept "
+    f"SELECT '{c}' AS column_name, {null_share_sql(c)} AS null_share, {null_share_sql(c)} <= CAST(0.2 AS DOUBLE) AS kept "
     f"FROM listings"
     for c in ALL_COLUMNS
 )
@@ -92,7 +91,7 @@ def listing_null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _null_audit_sql() -> str:
-    shares = ", ".join(f"{_share_sql(c)} AS s_{c}" for c in ALL_COLUMNS)
+    shares = ", ".join(f"{null_share_sql(c)} AS s_{c}" for c in ALL_COLUMNS)
     kept = " + ".join(f"CAST(s_{c} <= CAST(0.2 AS DOUBLE) AS INTEGER)" for c in ALL_COLUMNS)
     complete = " AND ".join(f"({c} IS NOT NULL OR s_{c} > CAST(0.2 AS DOUBLE))" for c in ALL_COLUMNS)
     cells = " + ".join(f"CASE WHEN s_{c} <= CAST(0.2 AS DOUBLE) AND {c} IS NULL THEN 1 ELSE 0 END" for c in ALL_COLUMNS)
@@ -139,7 +138,7 @@ def drop_high_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DROP_HIGH_CARDINALITY_SQL = "SELECT column_name, distinct_values, distinct_values <= 10 AS kept FROM (\n" + "\nUNION ALL\n".join(
-    f"SELECT '{c}' AS column_name, {_share_sql(c)} AS share, CAST(greatest(count(DISTINCT {c}), 1) AS BIGINT) "
+    f"SELECT '{c}' AS column_name, {null_share_sql(c)} AS share, CAST(greatest(count(DISTINCT {c}), 1) AS BIGINT) "
     f"AS distinct_values FROM listings"
     for c in STRING_COLUMNS
 ) + ") WHERE share <= CAST(0.2 AS DOUBLE)"

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from bazaarlens.functions.columns import columns_of
 from bazaarlens.operators import clean
 from bazaarlens.operators import features as ops
-from bazaarlens.plans.cleaning import MEDIAN_FILL_COLUMNS, _share_sql, _write, cleaned_listings
+from bazaarlens.plans.cleaning import MEDIAN_FILL_COLUMNS, cleaned_listings, null_share_sql
+from bazaarlens.session import write_table
 from bazaarlens.plans.profile import ALL_COLUMNS, STRING_COLUMNS
 from bazaarlens.sources.listings import read_listings
 
@@ -41,7 +42,7 @@ FROM listings GROUP BY 1, 2
 # Cleaned rows in SQL: columns over 20% NULL are ignored, rows with a NULL elsewhere dropped.
 CLEANED_ROWS_SQL = (
     "WITH shares AS (SELECT "
-    + ", ".join(f"{_share_sql(c)} AS s_{c}" for c in ALL_COLUMNS)
+    + ", ".join(f"{null_share_sql(c)} AS s_{c}" for c in ALL_COLUMNS)
     + " FROM listings)\n, cleaned AS (SELECT listings.* FROM listings CROSS JOIN shares WHERE "
     + " AND ".join(f"({c} IS NOT NULL OR s_{c} > CAST(0.2 AS DOUBLE))" for c in ALL_COLUMNS)
     + ")\n"
@@ -119,7 +120,7 @@ def string_index_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _KEPT_STRINGS_SQL = "SELECT column_name FROM (\n" + "\nUNION ALL\n".join(
-    f"SELECT '{c}' AS column_name, {_share_sql(c)} AS share, greatest(count(DISTINCT {c}), 1) AS d FROM listings"
+    f"SELECT '{c}' AS column_name, {null_share_sql(c)} AS share, greatest(count(DISTINCT {c}), 1) AS d FROM listings"
     for c in STRING_COLUMNS
 ) + ") WHERE share <= CAST(0.2 AS DOUBLE) AND d <= 10"
 
@@ -156,7 +157,7 @@ def seeded_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing row assigned to train (80%) or test (20%) with seed 42; sizes are logged."""
     listings = read_listings(spark, data_dir)
     split = ops.with_split(listings, SPLIT_WEIGHTS, SPLIT_NAMES, SPLIT_SEED).select("_id", "split")
-    path = _write(split, "seeded_split")
+    path = write_table(split, "seeded_split")
     out = spark.read.parquet(path)
     sizes = {r.split: r["count"] for r in out.groupBy("split").count().collect()}
     log.info("split sizes: %s", sizes)
@@ -181,7 +182,7 @@ def train_test_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median and mode fills fitted on the training split only; writes filled train and test."""
     listings = read_listings(spark, data_dir)
     split = ops.with_split(score_rows(listings), SPLIT_WEIGHTS, SPLIT_NAMES, SPLIT_SEED)
-    path = _write(split, "score_split")
+    path = write_table(split, "score_split")
     split = spark.read.parquet(path)
     train = split.where(F.col("split") == "train").drop("split")
     test = split.where(F.col("split") == "test").drop("split")
@@ -194,8 +195,8 @@ def train_test_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
 
     filled_train = modes.transform(medians.transform(train))
     filled_test = modes.transform(medians.transform(test))
-    _write(filled_train, "imputed_train")
-    test_path = _write(filled_test, "imputed_test")
+    write_table(filled_train, "imputed_train")
+    test_path = write_table(filled_test, "imputed_test")
     filled_test = spark.read.parquet(test_path)
 
     cols = list(MEDIAN_FILL_COLUMNS) + mode_cols

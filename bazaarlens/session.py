@@ -83,7 +83,11 @@ def write_and_reload(df: DataFrame, name: str) -> DataFrame:
     This cuts the lineage (a lost executor re-reads files instead of
     recomputing the plan) and fixes any random assignment made in ``df``.
     """
-    spark = df.sparkSession
-    path = fresh_path(spark, name)
+    return df.sparkSession.read.parquet(write_table(df, name))
+
+
+def write_table(df: DataFrame, name: str) -> str:
+    """Write ``df`` as Parquet to a fresh shared path and return the path."""
+    path = fresh_path(df.sparkSession, name)
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return path
