@@ -86,8 +86,16 @@ def rows_of_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     return cols, [tuple(_norm(v) for v in r) for r in cur.fetchall()]
 
 
+def _sortable(x):
+    if isinstance(x, float):
+        return float(f"{x:.12g}")
+    if isinstance(x, (list, tuple)):
+        return tuple(x)
+    return x
+
+
 def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+    return tuple((x is None, str(type(x)), _sortable(x) if x is not None else 0) for x in row)
 
 
 def assert_same_rows(df, data_dir: str, sql: str, rel: float = 1e-9) -> None:
@@ -97,8 +105,8 @@ def assert_same_rows(df, data_dir: str, sql: str, rel: float = 1e-9) -> None:
     got = [tuple(v for v in r) for r in df.collect()]
     _, raw_expected = cols, duck(data_dir).execute(sql).fetchall()
     assert len(got) == len(raw_expected), (len(got), len(raw_expected))
-    got_sorted = sorted(got, key=lambda r: _key(tuple(_norm(v) for v in r)))
-    exp_sorted = sorted(raw_expected, key=lambda r: _key(tuple(_norm(v) for v in r)))
+    got_sorted = sorted(got, key=_key)
+    exp_sorted = sorted(raw_expected, key=_key)
     for g, e in zip(got_sorted, exp_sorted):
         for a, b in zip(g, e):
             if isinstance(a, float) or isinstance(b, float):
