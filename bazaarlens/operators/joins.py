@@ -1,4 +1,4 @@
-"""Size-checked broadcast joins.
+"""Size-checked broadcast joins and input spreading for heavy per-row kernels.
 
 A side is broadcast only after counting it against a bound; above the bound
 the join falls back to Spark's shuffle join, which scales with the data.
@@ -21,3 +21,15 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     """
     small = df.limit(max_rows + 1).count() <= max_rows
     return F.broadcast(df) if small else df
+
+
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over every core when it arrives in fewer partitions.
+
+    For kernels whose per-row cost is high (a row against every probe, or every
+    column pair), a shuffle of a few narrow columns is cheaper than leaving
+    cores idle. A large input already has more partitions than cores and is
+    returned unchanged, so this adds no shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
