@@ -1,0 +1,23 @@
+"""Size-checked broadcast: small sides are broadcast, larger ones fall back to a shuffle join."""
+
+from __future__ import annotations
+
+from bazaarlens.operators.joins import bounded_broadcast
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_broadcast_only_within_bound(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        big = spark.range(1000).withColumnRenamed("id", "k")
+        small = spark.range(5).withColumnRenamed("id", "k")
+        within = big.join(bounded_broadcast(small, max_rows=10), "k")
+        beyond = big.join(bounded_broadcast(small, max_rows=3), "k")
+        assert "BroadcastHashJoin" in _plan(within)
+        assert "BroadcastHashJoin" not in _plan(beyond)
+        assert within.count() == beyond.count() == 5
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
