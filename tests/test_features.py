@@ -64,3 +64,20 @@ def test_edge_one_hot_unseen_and_null(spark):
     rows = {r._id: r for r in fops.one_hot(df, "s").collect()}
     assert (rows[3].s_0, rows[1].s_1, rows[2].s_2) == (1.0, 1.0, 0.0) or rows[2].s_1 == 1.0
     assert rows[5].s_0 == rows[5].s_1 == rows[5].s_2 == 0.0
+
+
+def test_value_arrays_follow_cleaned_columns(spark, odd):
+    from bazaarlens.plans.cleaning import cleaned_listings
+
+    cleaned = cleaned_listings(spark, odd)
+    arrays = plans.listing_value_arrays(spark, odd)
+    assert arrays.count() == cleaned.count()
+    assert arrays.where(F.size("values") != len(cleaned.columns)).count() == 0
+    text_cols = [f.name for f in cleaned.schema.fields if f.dataType.simpleString() == "string"]
+    bool_cols = [f.name for f in cleaned.schema.fields if f.dataType.simpleString() == "boolean"]
+    row = cleaned.first()
+    first = arrays.first()["values"]
+    for c in text_cols:
+        assert first[cleaned.columns.index(c)] == row[c]
+    for c in bool_cols:
+        assert first[cleaned.columns.index(c)] in ("true", "false")
