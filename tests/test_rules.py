@@ -87,3 +87,19 @@ def test_rule_reports(spark, sf0001):
     for r in exported[:50]:
         assert json.loads(r.antecedent) == sorted(json.loads(r.antecedent))
         assert " " not in r.consequent.replace("Very ", "").replace("Very", "")
+
+
+def test_top_rules_match_python_ranking(spark, sf0001):
+    rules = plans.association_rules(spark, sf0001)
+    all_rules = [r.asDict() for r in rules.collect()]
+    top = ops.top_rules(rules).collect()
+    for m in ("support", "confidence", "lift"):
+        expected = sorted(
+            all_rules,
+            key=lambda r: (-r[m], -r["support"], -r["confidence"], -r["lift"], ",".join(r["antecedent"] + r["consequent"])),
+        )[:20]
+        got = sorted((r for r in top if r.measure == m), key=lambda r: r.position)
+        assert [r.position for r in got] == list(range(1, len(expected) + 1))
+        assert [(tuple(r.antecedent), tuple(r.consequent)) for r in got] == [
+            (tuple(e["antecedent"]), tuple(e["consequent"])) for e in expected
+        ]
