@@ -7,7 +7,7 @@ minus p times that on the examples, and kept from going below zero, which would
 mean overfitting (Kiryo et al. 2017).
 
 A document is the set of its words and word beginnings. Only features that are
-much more frequent in the examples than in unlabelled text enter the model, so
+much more frequent in the examples than in non-toxic text enter the model, so
 that the length of a text does not move its score.
 """
 
@@ -22,16 +22,16 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, LongType
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType
 
 # Bounded training sample.
 MOST_EXAMPLES = 4000
-MOST_UNLABELLED = 12_000
+MOST_UNLABELLED = 8000
 # A feature must occur in this share of the examples (in LEAST_EXAMPLES at least), and so
-# many times more often than in unlabelled text.
+# many times more often than in non-toxic text.
 LEAST_SHARE = 0.02
 LEAST_EXAMPLES = 5
-LEAST_LIFT = 6.0
+LEAST_LIFT = 12.0
 STEPS = 400
 LEARNING_RATE = 0.05
 WEIGHT_DECAY = 3e-5
@@ -80,15 +80,17 @@ class ToxicityModel:
         return (1 / (1 + np.exp(-np.clip(out, -30, 30)))).tolist()
 
 
-def _select(examples: list[np.ndarray], unlabelled: list[np.ndarray]) -> np.ndarray:
+def _select(examples: list[np.ndarray], unlabelled: list[np.ndarray], prior: float) -> np.ndarray:
     ids, counts = np.unique(np.concatenate(examples or [np.array([], np.uint32)]), return_counts=True)
     often = counts >= max(LEAST_EXAMPLES, LEAST_SHARE * len(examples))
     ids, counts = ids[often], counts[often]
     every = np.concatenate(unlabelled or [np.array([], np.uint32)])
     every = every[np.isin(every, ids)]
     other = np.bincount(np.searchsorted(ids, every), minlength=len(ids))
-    lift = (counts / max(1, len(examples))) / ((other + 1) / max(1, len(unlabelled)))
-    return ids[lift >= LEAST_LIFT]
+    toxic, mixed = counts / max(1, len(examples)), other / max(1, len(unlabelled))
+    # The share among non-toxic documents: that in unlabelled text less what its toxic part explains.
+    clean = np.maximum(mixed - prior * toxic, 0) / (1 - prior) + 1 / max(1, len(unlabelled))
+    return ids[toxic >= LEAST_LIFT * clean]
 
 
 def fit_nonnegative_pu(examples: list[np.ndarray], unlabelled: list[np.ndarray], prior: float) -> ToxicityModel:
@@ -97,7 +99,7 @@ def fit_nonnegative_pu(examples: list[np.ndarray], unlabelled: list[np.ndarray],
     With no examples or no telling feature every text scores the prior.
     """
     prior = min(max(prior, 1e-4), 0.999)
-    chosen = _select(examples, unlabelled)
+    chosen = _select(examples, unlabelled, prior)
     weights, bias = np.zeros(len(chosen)), float(np.log(prior / (1 - prior)))
     if not len(chosen) or not unlabelled:
         return ToxicityModel({}, bias)
@@ -132,9 +134,9 @@ def fit_nonnegative_pu(examples: list[np.ndarray], unlabelled: list[np.ndarray],
     return ToxicityModel(dict(zip(chosen.tolist(), weights.tolist())), float(bias))
 
 
-@F.pandas_udf(ArrayType(LongType()))
+@F.pandas_udf(ArrayType(IntegerType()))
 def _features(texts: pd.Series) -> pd.Series:
-    return pd.Series([text_features(t).astype(np.int64) for t in texts], dtype=object)
+    return pd.Series([text_features(t).view(np.int32) for t in texts], dtype=object)
 
 
 def _some_ids(rows: DataFrame, most: int) -> DataFrame:
@@ -166,7 +168,7 @@ def train_toxicity(
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("toxic", _features("text").alias("f"))
     sides: dict[bool, list[np.ndarray]] = {True: [], False: []}
     for toxic_row, found in rows.toPandas().itertuples(index=False):
-        sides[toxic_row].append(np.asarray(found, np.int64).astype(np.uint32))
+        sides[toxic_row].append(np.asarray(found, np.int32).view(np.uint32))
     return fit_nonnegative_pu(sides[True], sides[False], 0.05 if prior is None else prior)
 
 
