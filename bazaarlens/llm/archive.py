@@ -27,7 +27,6 @@ import zstandard
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 from bazaarlens.llm.tokens import ID_BYTES, encode_in_slices
 
@@ -41,7 +40,7 @@ _ENTRY = np.dtype([("packed", "<u4"), ("plain", "<u4"), ("checksum", "<u4")])
 _NO_ID = -(2**63)
 
 _MANIFEST = "part int, file string, documents long, tokens long"
-_DOCUMENT = "part int, doc_id long, start_in_part long, n_tokens long, ids binary"
+_DOCUMENT = "part int, doc_id long, start_in_part long, n_tokens long, ids_crc32 long, ids binary"
 
 
 class FrameWriter:
@@ -140,7 +139,7 @@ def write_archive(docs: DataFrame, path: str, tokenizer_file: str, end_id: int)
 
 
 def read_archive(spark: SparkSession, path: str, doc_ids: list[int] | None = None) -> DataFrame:
-    """Documents of an archive: doc_id, start (ids of all documents before), n_tokens, ids.
+    """Documents of an archive: doc_id, start (ids of all documents before), n_tokens, ids_crc32, ids.
 
     With ``doc_ids`` only those documents' frames are read and decompressed.
     """
@@ -153,7 +152,7 @@ def read_archive(spark: SparkSession, path: str, doc_ids: list[int] | None = Non
                 with store.open_input_file(f"{folder}/{name}") as source:
                     rows = []
                     for doc_id, start, ids in read_frames(source, wanted):
-                        rows.append((part, doc_id, start, len(ids) // ID_BYTES, ids))
+                        rows.append((part, doc_id, start, len(ids) // ID_BYTES, zlib.crc32(ids), ids))
                         if len(rows) == 1000:
                             yield _frame(rows)
                             rows = []
@@ -168,16 +167,10 @@ def read_archive(spark: SparkSession, path: str, doc_ids: list[int] | None = Non
         manifest.repartition(files)
         .mapInPandas(read, _DOCUMENT)
         .join(F.broadcast(starts), "part")
-        .select("doc_id", (F.col("part_start") + F.col("start_in_part")).alias("start"), "n_tokens", "ids")
+        .select("doc_id", (F.col("part_start") + F.col("start_in_part")).alias("start"), "n_tokens", "ids_crc32", "ids")
     )
 
 
 def _frame(rows: list[tuple]) -> pd.DataFrame:
-    df = pd.DataFrame(rows, columns=["part", "doc_id", "start_in_part", "n_tokens", "ids"])
-    return df.astype({"part": "int32", "doc_id": "Int64", "start_in_part": "int64", "n_tokens": "int64"})
-
-
-@F.pandas_udf(LongType())
-def ids_crc32(ids: pd.Series) -> pd.Series:
-    """Unsigned crc32 of each document's bytes."""
-    return ids.map(zlib.crc32).astype("int64")
+    df = pd.DataFrame(rows, columns=["part", "doc_id", "start_in_part", "n_tokens", "ids_crc32", "ids"])
+    return df.astype({"part": "int32", "doc_id": "Int64", "start_in_part": "int64", "n_tokens": "int64", "ids_crc32": "int64"})

@@ -53,8 +53,7 @@ def archived_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents to a token archive and report what is read back: doc_id, start, n_tokens, ids_crc32."""
     path = fresh_path(spark, "token-archive")
     archive.write_archive(table(spark, data_dir, "documents"), path, tokenizer_file(), END_ID)
-    read = archive.read_archive(spark, path)
-    return read.select("doc_id", "start", "n_tokens", archive.ids_crc32("ids").alias("ids_crc32"))
+    return archive.read_archive(spark, path).drop("ids")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

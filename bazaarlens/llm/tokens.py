@@ -14,8 +14,8 @@ from itertools import chain
 import numpy as np
 
 ID_BYTES = 4
-# Cached words per Python worker (about 120 MB); later words are encoded per batch.
-CACHED_WORDS = 500_000
+# Cached words per Python worker (about 60 MB); later words are encoded per batch.
+CACHED_WORDS = 300_000
 # Longer words are rarely seen twice.
 CACHED_WORD_CHARS = 48
 # A control character that tokenizers keep as a token of its own.
@@ -40,6 +40,8 @@ class TextEncoder:
         self.by_word = len(self._separator) == ID_BYTES and all(
             self._ids([p])[0] == b"".join(self._ids(_words(p))) for p in _PROBES
         )
+        # Marks that are tokens of their own after a letter: "word." then needs no encoding beside "word".
+        self._marks = {m: self._ids([m])[0] for m in ".," if self._ids([f"ab{m}"])[0] == b"".join(self._ids(["ab", m]))}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -48,9 +50,10 @@ class TextEncoder:
     def _encode_words(self, words: list[str]) -> Iterable[tuple[str, bytes]]:
         """Several hundred words a call, cut apart at the separator's id."""
         plain = [w for w in words if _SEPARATOR not in w]
-        groups = [plain[i : i + 256] for i in range(0, len(plain), 256)]
         mark = int(np.frombuffer(self._separator, "<u4")[0])
-        for group, ids in zip(groups, self._ids([f" {_SEPARATOR} ".join(g) for g in groups])):
+        for i in range(0, len(plain), 512):
+            group = plain[i : i + 512]
+            ids = self._ids([f" {_SEPARATOR} ".join(group)])[0]
             cuts = np.flatnonzero(np.frombuffer(ids, "<u4") == mark) * ID_BYTES
             if len(cuts) != len(group) - 1:
                 yield from zip(group, self._ids(group))
@@ -67,26 +70,19 @@ class TextEncoder:
         if not self.by_word:
             return self._ids(texts)
         split = [_words(t) for t in texts]
-        new = dict(self._encode_words(list(set(chain.from_iterable(split)).difference(self._cache))))
+        new = set(chain.from_iterable(split)).difference(self._cache)
         room = CACHED_WORDS - len(self._cache)
-        known = self._cache
-        if len(new) <= room and all(len(w) <= CACHED_WORD_CHARS for w in new):
-            known.update(new)
-        else:
-            known.update([x for x in new.items() if len(x[0]) <= CACHED_WORD_CHARS][: max(0, room)])
-            known = _Either(known, new)
-        return [b"".join(map(known.__getitem__, words)) for words in split]
-
-
-class _Either(dict):
-    """Looks in the batch's own words first, then in the lasting cache."""
-
-    def __init__(self, lasting: dict, own: dict):
-        super().__init__(own)
-        self._lasting = lasting
-
-    def __missing__(self, word: str) -> bytes:
-        return self._lasting[word]
+        # Only lower-case letters, which the tokenizer's own normalisation leaves alone.
+        marked = [w for w in new if w[-1:] in self._marks and w[-2:-1].islower() and w[-2:-1].isalpha()]
+        new = new.difference(marked).union(w[:-1] for w in marked).difference(self._cache)
+        self._cache.update(self._encode_words(list(new)))
+        self._cache.update((w, self._cache[w[:-1]] + self._marks[w[-1]]) for w in marked)
+        new.update(marked)
+        found = [b"".join(map(self._cache.__getitem__, words)) for words in split]
+        short = [w for w in new if len(w) <= CACHED_WORD_CHARS][: max(0, room)]
+        for word in new.difference(short):
+            del self._cache[word]
+        return found
 
 
 _encoders: dict[str, TextEncoder] = {}
