@@ -22,7 +22,9 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType
+from pyspark.sql.types import ArrayType, DoubleType, LongType
+
+from bazaarlens.llm.storage import saved
 
 # Bounded training sample.
 MOST_EXAMPLES = 4000
@@ -80,32 +82,20 @@ class ToxicityModel:
         return (1 / (1 + np.exp(-np.clip(out, -30, 30)))).tolist()
 
 
-def _select(examples: list[np.ndarray], unlabelled: list[np.ndarray], prior: float) -> np.ndarray:
-    ids, counts = np.unique(np.concatenate(examples or [np.array([], np.uint32)]), return_counts=True)
-    often = counts >= max(LEAST_EXAMPLES, LEAST_SHARE * len(examples))
-    ids, counts = ids[often], counts[often]
-    every = np.concatenate(unlabelled or [np.array([], np.uint32)])
-    every = every[np.isin(every, ids)]
-    other = np.bincount(np.searchsorted(ids, every), minlength=len(ids))
-    toxic, mixed = counts / max(1, len(examples)), other / max(1, len(unlabelled))
-    # The share among non-toxic documents: that in unlabelled text less what its toxic part explains.
-    clean = np.maximum(mixed - prior * toxic, 0) / (1 - prior) + 1 / max(1, len(unlabelled))
-    return ids[toxic >= LEAST_LIFT * clean]
-
-
-def fit_nonnegative_pu(examples: list[np.ndarray], unlabelled: list[np.ndarray], prior: float) -> ToxicityModel:
-    """Minimise the non-negative PU risk of a logistic model with Adam.
+def fit_nonnegative_pu(
+    chosen: np.ndarray, examples: list[np.ndarray], unlabelled: list[np.ndarray], prior: float
+) -> ToxicityModel:
+    """Minimise the non-negative PU risk of a logistic model over the ``chosen`` features with Adam.
 
-    With no examples or no telling feature every text scores the prior.
+    Both sides list the chosen features of each document. With nothing to learn
+    from, every text scores the prior.
     """
-    prior = min(max(prior, 1e-4), 0.999)
-    chosen = _select(examples, unlabelled, prior)
     weights, bias = np.zeros(len(chosen)), float(np.log(prior / (1 - prior)))
-    if not len(chosen) or not unlabelled:
+    if not len(chosen) or not examples or not unlabelled:
         return ToxicityModel({}, bias)
 
     def rows_of(docs: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, int]:
-        own = [np.searchsorted(chosen, d[np.isin(d, chosen)]) for d in docs]
+        own = [np.searchsorted(chosen, d) for d in docs]
         return np.repeat(np.arange(len(own)), [len(o) for o in own]), np.concatenate(own), len(own)
 
     sides = rows_of(examples), rows_of(unlabelled)
@@ -134,9 +124,9 @@ def fit_nonnegative_pu(examples: list[np.ndarray], unlabelled: list[np.ndarray],
     return ToxicityModel(dict(zip(chosen.tolist(), weights.tolist())), float(bias))
 
 
-@F.pandas_udf(ArrayType(IntegerType()))
+@F.pandas_udf(ArrayType(LongType()))
 def _features(texts: pd.Series) -> pd.Series:
-    return pd.Series([text_features(t).view(np.int32) for t in texts], dtype=object)
+    return pd.Series([text_features(t).astype(np.int64) for t in texts], dtype=object)
 
 
 def _some_ids(rows: DataFrame, most: int) -> DataFrame:
@@ -145,6 +135,19 @@ def _some_ids(rows: DataFrame, most: int) -> DataFrame:
     return ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
 
 
+def _telling_features(rows: DataFrame, examples: int, unlabelled: int, prior: float) -> np.ndarray:
+    """Features of many examples that are rare in non-toxic text, ascending."""
+    counts = rows.select("toxic", F.explode("f").alias("feature")).groupBy("feature")
+    shares = counts.agg(
+        F.count_if("toxic").alias("n"), (F.count_if("toxic") / examples).alias("toxic"), (F.count_if(~F.col("toxic")) / unlabelled).alias("mixed")
+    )
+    # The share among non-toxic documents: that in unlabelled text less what its toxic part explains.
+    clean = F.greatest(F.col("mixed") - prior * F.col("toxic"), F.lit(0.0)) / (1 - prior) + 1 / unlabelled
+    often = F.col("n") >= max(LEAST_EXAMPLES, LEAST_SHARE * examples)
+    found = shares.where(often & (F.col("toxic") >= LEAST_LIFT * clean)).select("feature").collect()
+    return np.array(sorted(r.feature for r in found), np.int64)
+
+
 def train_toxicity(
     docs: DataFrame,
     labels: DataFrame,
@@ -165,11 +168,19 @@ def train_toxicity(
     some = _some_ids(docs, 2 * most_unlabelled).join(labels.select("doc_id"), "doc_id", "left_anti")
     chosen = toxic.unionByName(some.limit(most_unlabelled).withColumn("toxic", F.lit(False)))
     # At most most_examples + most_unlabelled ids, so the broadcast is bounded.
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("toxic", _features("text").alias("f"))
+    found = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("toxic", _features("text").alias("f"))
+    rows = saved(found, "toxicity-features")
+    sizes = {r.toxic: r["count"] for r in rows.groupBy("toxic").count().collect()}
+    prior = min(max(0.05 if prior is None else prior, 1e-4), 0.999)
     sides: dict[bool, list[np.ndarray]] = {True: [], False: []}
-    for toxic_row, found in rows.toPandas().itertuples(index=False):
-        sides[toxic_row].append(np.asarray(found, np.int32).view(np.uint32))
-    return fit_nonnegative_pu(sides[True], sides[False], 0.05 if prior is None else prior)
+    telling = np.array([], np.int64)
+    if len(sizes) == 2:
+        telling = _telling_features(rows, sizes[True], sizes[False], prior)
+        known = F.lit(telling.tolist()) if len(telling) else F.array().cast("array<bigint>")
+        own = rows.select("toxic", F.array_intersect("f", known.cast("array<bigint>")).alias("f"))
+        for toxic_row, features in own.toPandas().itertuples(index=False):
+            sides[toxic_row].append(np.sort(np.asarray(features, np.int64)))
+    return fit_nonnegative_pu(telling, sides[True], sides[False], prior)
 
 
 def toxicity_score(model: ToxicityModel, text: Column) -> Column:
