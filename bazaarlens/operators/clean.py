@@ -109,7 +109,7 @@ def null_audit(df: DataFrame, max_null: float = MAX_NULL_SHARE) -> NullAudit:
             F.coalesce(F.col("null_cells_before"), F.lit(0)).cast("double"),
             (F.col("rows_in") * F.lit(len(kept))).cast("double"),
         ).alias("null_cell_rate_before"),
-        F.when(F.col("rows_kept") > 0, F.lit(0.0)).alias("null_cell_rate_after"),
+        F.lit(0.0).alias("null_cell_rate_after"),
     )
     return NullAudit(report=report, cleaned=cleaned, kept=kept)
 
@@ -183,12 +183,16 @@ def value_frequencies(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def modes(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Per column: most frequent non-NULL value (ties to the smallest) and its count.
 
-    ``min_by`` over (-count, value) is a streaming aggregate, so no column's
-    values are gathered in one place. All-NULL columns get a NULL mode.
+    The highest count per column comes first, by hash aggregation; only values
+    with that count are then compared. All-NULL columns get a NULL mode.
     """
     freq = value_frequencies(df, cols)
-    best = freq.groupBy("column_name").agg(
-        F.min_by(F.struct("value", "rows"), F.struct((-F.col("rows")).alias("neg"), F.col("value"))).alias("_b")
+    most = freq.groupBy("column_name").agg(F.max("rows").alias("rows"))
+    best = (
+        freq.join(most, ["column_name", "rows"])
+        .groupBy("column_name", "rows")
+        .agg(F.min("value").alias("value"))
+        .select("column_name", F.struct("value", "rows").alias("_b"))
     )
     names = df.sparkSession.createDataFrame([(i, c) for i, c in enumerate(cols)], "_pos int, column_name string")
     return names.join(best, "column_name", "left").select(
@@ -339,6 +343,7 @@ def preprocess(
 ) -> Preprocessed:
     """Fill numeric NULLs with training medians and categorical NULLs with training modes,
     then one-hot encode the categorical columns with at most ``max_distinct`` values.
+    Boolean columns become 0 and 1.
 
     Everything is fitted on ``train``; ``test`` only has the fitted state applied,
     so test rows can never change a fill or an encoding.
@@ -347,8 +352,11 @@ def preprocess(
     modes = fit_mode_fill(train, categorical)
     filled_train = modes.transform(medians.transform(train))
     filled_test = modes.transform(medians.transform(test))
-    card = filled_train.agg(*[F.count_distinct(c).alias(c) for c in categorical]).collect()[0] if categorical else {}
-    encode = [c for c in categorical if card[c] <= max_distinct]
+    flags = {c: F.col(c).cast("int") for c in categorical if dict(train.dtypes)[c] == "boolean"}
+    filled_train, filled_test = filled_train.withColumns(flags), filled_test.withColumns(flags)
+    texts = [c for c in categorical if c not in flags]
+    card = filled_train.agg(*[F.count_distinct(c).alias(c) for c in texts]).collect()[0] if texts else {}
+    encode = [c for c in texts if card[c] <= max_distinct]
     if not encode:
         return Preprocessed(filled_train, filled_test, medians, modes, [])
     stages = []

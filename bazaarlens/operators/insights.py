@@ -202,12 +202,11 @@ def media_impact(prepared: DataFrame) -> DataFrame:
         (F.col("photo_MEDIUM").isNotNull() | F.col("photo_SMALL").isNotNull()).alias("has_photo"),
         F.col("video_ORIGINAL").isNotNull().alias("has_video"),
     )
-    per_name = flags.groupBy("name").agg(
-        F.min_by(F.struct("has_photo", "has_video"), F.struct("_id", "has_photo", "has_video")).alias("_flags"),
-        F.avg("_score").alias("name_score"),
-    )
+    # The id with both flags in its low bits: the minimum of a number needs no sort.
+    packed = F.col("_id") * 4 + F.col("has_photo").cast("int") * 2 + F.col("has_video").cast("int")
+    per_name = flags.groupBy("name").agg(F.min(packed).alias("_first"), F.avg("_score").alias("name_score"))
     return per_name.groupBy(
-        F.col("_flags.has_photo").alias("has_photo"), F.col("_flags.has_video").alias("has_video")
+        (F.col("_first").bitwiseAND(F.lit(2)) != 0).alias("has_photo"), (F.col("_first").bitwiseAND(F.lit(1)) != 0).alias("has_video")
     ).agg(F.avg("name_score").alias("avg_score"), F.count("name").alias("names"))
 
 

@@ -17,9 +17,10 @@ from pyspark.sql import types as T
 from bazaarlens.functions.columns import columns_of
 from bazaarlens.operators import clean as ops
 from bazaarlens.operators import insights as ins
+from bazaarlens.operators.features import with_split
 from bazaarlens.plans.common import PREPARED_ROWS_SQL, load_prepared
 from bazaarlens.plans.profile import ALL_COLUMNS, STRING_COLUMNS
-from bazaarlens.session import write_table
+from bazaarlens.session import write_and_reload, write_table
 from bazaarlens.sources.listings import LISTINGS_SCHEMA, read_listings
 
 log = logging.getLogger(__name__)
@@ -39,6 +40,20 @@ MEDIAN_FILL_COLUMNS = (
 # Columns screened for outliers before the weight analysis.
 OUTLIER_COLUMNS = ("weight", "price")
 
+# Columns a model may use, as they come from the export.
+PREPROCESSED = (
+    "price",
+    "weight",
+    "stock",
+    "sales_count_week",
+    "rating_average",
+    "preparationDays",
+    "has_variation",
+    "isFreeShipping",
+    "status_title",
+    "categoryTitle",
+)
+
 BOOLEAN_COLUMNS = [f.name for f in LISTINGS_SCHEMA.fields if isinstance(f.dataType, T.BooleanType)]
 NUMERIC_OR_BOOLEAN = [
     f.name for f in LISTINGS_SCHEMA.fields if isinstance(f.dataType, (T.IntegerType, T.LongType, T.DoubleType, T.BooleanType))
@@ -55,7 +70,11 @@ def _write(df: DataFrame, name: str) -> str:
 
 
 def drop_sparse_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per listing column: NULL share and whether it is kept (share <= 0.2)."""
+    """Per listing column: NULL share and whether it is kept (share <= 0.2).
+
+    The listings with the kept columns are written as a table.
+    """
+    _write(listings_without_sparse_columns(spark, data_dir), "dense_listings")
     return ops.sparse_column_decisions(read_listings(spark, data_dir)).orderBy("_pos").drop("_pos")
 
 
@@ -64,6 +83,21 @@ def listings_without_sparse_columns(spark: SparkSession, data_dir: str) -> DataF
     return ops.drop_sparse_columns(read_listings(spark, data_dir))
 
 
+def preprocessed_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored listings split 80/20, NULLs filled and text columns encoded as the training rows say.
+
+    Returns ``split`` (train or test), the key, the score, the filled numeric
+    columns, booleans as 0 and 1, and one 0/1 column per encoded value.
+    """
+    kept = read_listings(spark, data_dir).where(F.col("_score").isNotNull()).select("_id", "_score", *PREPROCESSED)
+    split = write_and_reload(with_split(kept, (0.8, 0.2), ("train", "test"), 42), "preprocess_split")
+    parts = [split.where(F.col("split") == name) for name in ("train", "test")]
+    types = dict(kept.dtypes)
+    numeric = [c for c in PREPROCESSED if types[c] not in ("string", "boolean")]
+    done = ops.preprocess(*parts, numeric, [c for c in PREPROCESSED if c not in numeric])
+    return done.train.unionByName(done.test)
+
+
 def null_share_sql(c: str) -> str:
     return f"CAST(count(*) FILTER (WHERE {c} IS NULL) AS DOUBLE) / CAST(count(*) AS DOUBLE)"
 

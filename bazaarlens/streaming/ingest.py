@@ -21,7 +21,8 @@ def listing_stream(spark: SparkSession, source_dir: str, fmt: str = "parquet", m
     """A streaming DataFrame of listing rows from files arriving in ``source_dir``."""
     reader = spark.readStream.schema(LISTINGS_SCHEMA).option("maxFilesPerTrigger", max_files)
     if fmt == "csv":
-        reader = reader.option("header", "true").option("escape", '"')
+        # A malformed line stops the stream; NULLs in its place would be dropped unseen.
+        reader = reader.option("header", "true").option("escape", '"').option("mode", "FAILFAST")
     return reader.format(fmt).load(source_dir)
 
 
