@@ -61,7 +61,9 @@ def branch_messages(messages: DataFrame) -> DataFrame:
     path = messages.join(answered, "id", "left_anti").select(F.col("id").alias("leaf"), "id", F.lit(0).alias("up"))
     for k in reversed(range(len(hops))):
         step = hops[k].select(F.col("node").alias("id"), "above")
-        path = path.unionByName(path.join(step, "id").select("leaf", F.col("above").alias("id"), (F.col("up") + 2**k).alias("up")))
+        further = path.join(step, "id").select("leaf", F.col("above").alias("id"), (F.col("up") + 2**k).alias("up"))
+        # Written each time, or every step would repeat all before it twice.
+        path = saved(path.unionByName(further), "paths")
     return path
 
 
@@ -75,7 +77,7 @@ def reply_conversations(messages: DataFrame, branches: int = 1) -> DataFrame:
     count as empty; an empty table gives no rows.
     """
     content = messages.select("id", "role", "text", F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("score"))
-    path = saved(branch_messages(messages.select("id", "parent_id")), "paths")
+    path = branch_messages(messages.select("id", "parent_id"))
     branch = (
         path.join(content.select("id", "score"), "id")
         .groupBy("leaf")
