@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bazaarlens.llm.storage import saved
 from bazaarlens.llm.tokens import ID_BYTES, encode_in_slices
 
 # Lengths per block of the two-level running sums.
@@ -45,6 +46,8 @@ def length_histogram(counted: DataFrame, length: str = "n_tokens") -> DataFrame:
         .agg(F.count(F.lit(1)).alias("documents"))
         .withColumn("block", F.floor(F.col("n_tokens") / _BLOCK))
     )
+    # Read twice below; without this the texts would be encoded twice.
+    sizes = saved(sizes, "length-histogram")
     blocks = sizes.groupBy("block").agg(
         F.sum("documents").alias("block_documents"),
         F.sum(F.col("documents") * F.col("n_tokens")).alias("block_tokens"),
