@@ -57,3 +57,17 @@ def test_blocks_and_partitions_agree_with_numpy(spark):
         mine = [r for r in got if r.probe_id == p[0]]
         assert len(mine) == 3
         assert all(r.similarity >= kth * (1 - 1e-12) for r in mine)
+
+
+def test_four_features_match_numpy(spark):
+    rng = np.random.default_rng(8)
+    names = ["a", "b", "c", "d"]
+    corpus, probes = rng.normal(size=(400, 4)), rng.normal(size=(9, 4))
+    schema = " double, ".join(names) + " double"
+    cdf = spark.createDataFrame([(i, 1.0, *row) for i, row in enumerate(corpus.tolist())], f"_id long, _score double, {schema}")
+    pdf = spark.createDataFrame([(i, *row) for i, row in enumerate(probes.tolist())], f"probe_id long, {schema}")
+    unit = lambda m: m / np.linalg.norm(m, axis=1, keepdims=True)
+    best = np.argsort(-(unit(probes) @ unit(corpus).T), axis=1)[:, :3]
+    for block in (4, 100):
+        got = ops.knn_neighbors(pdf, cdf, 3, block, names).orderBy("probe_id", "rank").collect()
+        assert [r._id for r in got] == best.ravel().tolist()
