@@ -24,6 +24,8 @@ LEVEL_COLUMNS = ("price", "stock", "rating_count", "primaryPrice", "sales_count_
 ITEM_FLAGS = ("has_variation", "has_delivery", "isFreeShipping", "IsAvailable", "IsSaleable", "vendor_has_delivery")
 # The three model features, in vector order.
 FEATURES = ("sales_count_week", "price", "rating_average")
+# Copies of one repeated row that a task writes out in one go.
+COPIES_PER_BLOCK = 10_000
 
 
 def score_classes(listings: DataFrame, score: str = "_score") -> DataFrame:
@@ -133,18 +135,18 @@ def labelled(df: DataFrame, fills: dict[str, float | None], features: Sequence[s
 def with_split(df: DataFrame, weights: Sequence[float], names: Sequence[str], seed: int) -> DataFrame:
     """``df`` with a ``split`` column: each row drawn independently with the given weights.
 
-    One seeded uniform draw per row in a single pass (no sort, no rescan per
-    split). The draw depends on the data, the seed and the input partitioning,
-    so callers write the result once to fix the assignment.
+    The draw is a hash of the row's values, the seed and, since repeated rows
+    are drawn separately, the number of the copy. So it is the same however the
+    rows are partitioned. Copies travel as a count and are written out again in
+    blocks, which keeps a much repeated row from filling one task. Fewer columns
+    in ``df`` make this cheaper.
     """
-    total = float(sum(weights))
-    # the draw is materialised once, then compared with every bound
-    drawn = df.withColumn("_u", F.rand(seed))
-    u = F.col("_u")
-    bound = 0.0
-    expr = None
-    for name, w in zip(names[:-1], weights[:-1]):
-        bound += w / total
-        expr = F.when(u < F.lit(bound), F.lit(name)) if expr is None else expr.when(u < F.lit(bound), F.lit(name))
-    last = F.lit(names[-1])
-    return drawn.withColumn("split", last if expr is None else expr.otherwise(last)).drop("_u")
+    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    blocks = copies.withColumn("_from", F.explode(F.sequence(F.lit(0), F.col("_n") - 1, F.lit(COPIES_PER_BLOCK))))
+    to = F.least(F.col("_from") + COPIES_PER_BLOCK, F.col("_n")) - 1
+    rows = blocks.repartition(*df.columns, "_from").withColumn("_copy", F.explode(F.sequence("_from", to)))
+    drawn = rows.withColumn("_u", F.pmod(F.xxhash64(*df.columns, "_copy", F.lit(seed)), F.lit(1 << 53)) / (1 << 53))
+    split = F.lit(names[-1])
+    for i in reversed(range(len(names) - 1)):
+        split = F.when(F.col("_u") < sum(weights[: i + 1]) / sum(weights), names[i]).otherwise(split)
+    return drawn.select(*df.columns, split.alias("split"))

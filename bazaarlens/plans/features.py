@@ -4,8 +4,6 @@ train-only imputation."""
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,12 +11,10 @@ from bazaarlens.functions.columns import columns_of
 from bazaarlens.operators import clean
 from bazaarlens.operators import features as ops
 from bazaarlens.plans.cleaning import MEDIAN_FILL_COLUMNS, cleaned_listings, null_share_sql
-from bazaarlens.session import write_table
 from bazaarlens.plans.profile import ALL_COLUMNS, STRING_COLUMNS
+from bazaarlens.session import write_and_reload, write_table
 from bazaarlens.sources.listings import read_listings
 
-log = logging.getLogger(__name__)
-
 # Listing statuses: three titles, so three indicator columns at least.
 STATUS_LEVELS = 3
 SPLIT_SEED = 42
@@ -154,13 +150,11 @@ FROM listings l LEFT JOIN idx ON l.status_title = idx.status_title
 
 
 def seeded_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each listing row assigned to train (80%) or test (20%) with seed 42; sizes are logged."""
-    listings = read_listings(spark, data_dir)
-    split = ops.with_split(listings, SPLIT_WEIGHTS, SPLIT_NAMES, SPLIT_SEED).select("_id", "split")
-    path = write_table(split, "seeded_split")
-    out = spark.read.parquet(path)
-    sizes = {r.split: r["count"] for r in out.groupBy("split").count().collect()}
-    log.info("split sizes: %s", sizes)
+    """Each listing row assigned to train (80%) or test (20%) with seed 42; writes a table of the split sizes."""
+    listings = read_listings(spark, data_dir).select("_id")
+    split = ops.with_split(listings, SPLIT_WEIGHTS, SPLIT_NAMES, SPLIT_SEED)
+    out = write_and_reload(split, "seeded_split")
+    write_table(out.groupBy("split").count(), "seeded_split_sizes")
     return out
 
 

@@ -2,18 +2,14 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from bazaarlens.operators import features as fops
 from bazaarlens.operators import rules as ops
 from bazaarlens.plans.features import levelled_listings
-from bazaarlens.session import fresh_path, write_and_reload
+from bazaarlens.session import fresh_path, write_and_reload, write_table
 from bazaarlens.sources.csv import read_csv, write_csv
 
-log = logging.getLogger(__name__)
-
 RULES_CSV_SCHEMA = "antecedent string, consequent string, confidence double, lift double, support double"
 
 
@@ -65,9 +61,11 @@ def rules_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def association_rule_mining(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean, discretise, mine and export: the whole rule job in one run."""
+    """Clean, discretise, mine and export: the whole rule job in one run.
+
+    Also writes a one-row table with the rule count and metric ranges.
+    """
     rules = write_and_reload(association_rules(spark, data_dir), "rules")
-    path = export_rules(rules)
-    summary = ops.rule_summary(rules).collect()[0]
-    log.info("rules written to %s: %s", path, summary.asDict())
+    export_rules(rules)
+    write_table(ops.rule_summary(rules), "rule_mining_summary")
     return rules

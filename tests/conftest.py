@@ -5,6 +5,7 @@ The folder holding sf0.001, sf0.01 and sf0.1 comes from TEST_DATA_DIR.
 
 from __future__ import annotations
 
+import glob
 import math
 import os
 import tempfile
@@ -12,7 +13,7 @@ import tempfile
 import duckdb
 import pytest
 
-from bazaarlens.session import build_session
+from bazaarlens.session import build_session, checkpoint_root
 
 TABLES = ("listings", "knn_probes", "category_labels")
 
@@ -57,6 +58,12 @@ def odd() -> str:
     return os.path.join(data_root(), "odd")
 
 
+def newest_table(spark, name: str):
+    """The table that a job wrote last under ``name``."""
+    found = glob.glob(os.path.join(checkpoint_root(spark), "bazaarlens", f"{name}-*"))
+    return spark.read.parquet(max(found, key=os.path.getmtime))
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     for t in TABLES:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from bazaarlens.operators import features as fops
 from bazaarlens.plans import features as plans
 from bazaarlens.sources.listings import read_listings
-from tests.conftest import assert_same_rows
+from tests.conftest import assert_same_rows, newest_table
 
 CASES = [
     (plans.score_classes, plans.SCORE_CLASSES_SQL),
@@ -37,6 +37,27 @@ def test_seeded_split_share_and_cover(spark, odd):
     assert sorted(map(tuple, out.collect())) == sorted(map(tuple, again.collect()))
 
 
+def test_split_is_the_same_for_any_partitioning(spark):
+    # 300 different rows, some with NULLs, and one row that fills three blocks of copies.
+    rows = spark.range(300).selectExpr("id", "nullif(id % 7, 0) AS value")
+    rows = rows.unionByName(spark.range(25_000).selectExpr("-1L AS id", "CAST(NULL AS BIGINT) AS value"))
+    splits = [
+        sorted(fops.with_split(rows.repartition(n), (0.6, 0.2, 0.2), ("a", "b", "c"), 5).groupBy("id", "value", "split").count().collect(), key=str)
+        for n in (2, 7)
+    ]
+    assert splits[0] == splits[1]
+    assert sum(r["count"] for r in splits[0]) == 25_300
+    copies = {r.split: r["count"] for r in splits[0] if r.id == -1}
+    for name, share in {"a": 0.6, "b": 0.2, "c": 0.2}.items():
+        assert abs(copies[name] / 25_000 - share) <= 4 * math.sqrt(share * (1 - share) / 25_000)
+
+
+def test_split_sizes_are_written(spark, odd):
+    out = plans.seeded_split(spark, odd)
+    sizes = newest_table(spark, "seeded_split_sizes")
+    assert sorted(sizes.collect()) == sorted(out.groupBy("split").count().collect())
+
+
 def test_labelled_points_keep_values(spark, odd):
     pts = plans.labelled_points(spark, odd)
     listings = read_listings(spark, odd).where(F.col("_score").isNotNull())

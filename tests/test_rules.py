@@ -10,6 +10,7 @@ import pytest
 
 from bazaarlens.operators import rules as ops
 from bazaarlens.plans import rules as plans
+from tests.conftest import newest_table
 
 
 def brute_force_itemsets(transactions: list[list[str]], min_support: float) -> dict[tuple, int]:
@@ -103,3 +104,10 @@ def test_top_rules_match_python_ranking(spark, sf0001):
         assert [(tuple(r.antecedent), tuple(r.consequent)) for r in got] == [
             (tuple(e["antecedent"]), tuple(e["consequent"])) for e in expected
         ]
+
+
+def test_mining_job_writes_its_summary(spark, sf0001):
+    rules = plans.association_rule_mining(spark, sf0001).collect()
+    summary = newest_table(spark, "rule_mining_summary").first()
+    assert summary.rules == len(rules) > 0
+    assert summary.min_lift == min(r.lift for r in rules) and summary.max_lift == max(r.lift for r in rules)
