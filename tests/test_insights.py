@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 import pytest
 
+from bazaarlens.operators import insights as ops
+from bazaarlens.plans import cleaning
 from bazaarlens.plans import insights as plans
 from tests.conftest import assert_same_rows
 
@@ -48,3 +52,43 @@ def test_discount_bands_cover_prepared_rows(spark, sf001):
     bands = plans.score_by_discount_band(spark, sf001).collect()
     assert sum(r.listings for r in bands) == load_prepared(spark, sf001).count()
     assert {r.discount_band for r in bands} <= set(range(11))
+
+
+@pytest.mark.parametrize(
+    "job,flag,measure,prefix",
+    [
+        (plans.score_by_free_shipping, "isFreeShipping", "_score", "score"),
+        (plans.score_by_variation, "has_variation", "_score", "score"),
+        (plans.score_by_delivery, "has_delivery", "_score", "score"),
+        (plans.weight_by_free_shipping, "isFreeShipping", "weight", "weight"),
+    ],
+    ids=["free_shipping", "variation", "delivery", "weight"],
+)
+def test_flag_summaries_match_sorted_values(spark, sf0001, job, flag, measure, prefix):
+    rows = cleaning.load_prepared(spark, sf0001).select(flag, measure).collect()
+    found = {r[flag]: r for r in job(spark, sf0001).collect()}
+    assert set(found) == {r[flag] for r in rows}
+    for value, got in found.items():
+        group = [r for r in rows if r[flag] == value]
+        own = np.sort([r[measure] for r in group if r[measure] is not None])
+        assert got.listings == len(group)
+        assert got[f"avg_{prefix}"] == pytest.approx(own.mean())
+        assert got[f"stddev_{prefix}"] == pytest.approx(own.std(ddof=1))
+        # The approximate median is a value of the group close to the middle rank.
+        median = got[f"median_{prefix}"]
+        low, high = np.searchsorted(own, median, "left") + 1, np.searchsorted(own, median, "right")
+        off = len(own) / 10_000 + 1
+        assert low <= high and low <= len(own) / 2 + off and high >= len(own) / 2 - off
+
+
+def test_price_by_weight_bin_matches_pandas(spark, sf0001):
+    kept = cleaning.outlier_filter(spark, sf0001).kept.select("weight", "price")
+    found = {r.bin: r for r in ops.price_by_weight_bin(kept).collect()}
+    rows = pd.DataFrame(kept.collect(), columns=["weight", "price"]).astype(float)
+    low, width = rows["weight"].min(), (rows["weight"].max() - rows["weight"].min()) / 20
+    expected = rows.groupby(np.floor((rows["weight"] - low) / width))["price"].agg(["mean", "size"])
+    assert set(found) == set(expected.index)
+    for k, (mean, size) in expected.iterrows():
+        assert found[k].listings == size
+        assert found[k].avg_price == pytest.approx(mean)
+        assert found[k].bin_center == pytest.approx(low + (k + 0.5) * width)
