@@ -10,10 +10,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
+# Paths handed out inside the innermost ``temporary_tables`` block.
+_temporary: ContextVar[list[str] | None] = ContextVar("temporary_tables", default=None)
 
 
 def build_session(
@@ -74,7 +79,33 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the checkpoint root for one written table."""
-    return f"{checkpoint_root(spark)}/bazaarlens/{name}-{uuid.uuid4().hex}"
+    path = f"{checkpoint_root(spark)}/bazaarlens/{name}-{uuid.uuid4().hex}"
+    if (made := _temporary.get()) is not None:
+        made.append(path)
+    return path
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the work tables written inside the block when it ends.
+
+    A job's result may still read them, so write or collect it inside the block:
+
+        with temporary_tables(spark):
+            knn_neighbors(spark, data_dir).write.parquet(target)
+
+    Only paths that ``fresh_path`` made inside this block are removed.
+    """
+    made: list[str] = []
+    token = _temporary.set(made)
+    try:
+        yield
+    finally:
+        _temporary.reset(token)
+        hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+        for path in made:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(hadoop).delete(folder, True)
 
 
 def write_and_reload(df: DataFrame, name: str) -> DataFrame:

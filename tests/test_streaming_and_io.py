@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from bazaarlens.operators.prepare import prepare_listings
 from bazaarlens.plans import exchange
+from bazaarlens.plans.profile import NULL_PROFILE_SQL, NUMERIC_HISTOGRAMS_SQL
+from bazaarlens.session import temporary_tables, write_and_reload, write_table
 from bazaarlens.sources.csv import read_csv, write_csv
 from bazaarlens.sources.listings import read_listings
 from bazaarlens.streaming import start_prepared_ingest
@@ -48,3 +50,27 @@ def test_csv_round_trip_keeps_text(spark):
 
 def test_listing_csv_round_trip_matches(spark, odd):
     assert_same_rows(exchange.listing_csv_round_trip(spark, odd), odd, exchange.LISTING_CSV_ROUND_TRIP_SQL)
+
+
+def test_temporary_tables_go_and_others_stay(spark):
+    rows = spark.range(5)
+    before = write_table(rows, "kept")
+    with temporary_tables(spark):
+        outer = write_table(rows, "outer")
+        with temporary_tables(spark):
+            inner = write_table(rows, "inner")
+            assert write_and_reload(rows, "read").count() == 5
+        assert os.path.isdir(outer) and not os.path.exists(inner)
+    after = write_table(rows, "kept")
+    assert not os.path.exists(outer)
+    assert os.path.isdir(before) and os.path.isdir(after)
+
+
+def test_data_study_sections_hold_their_tables(spark, odd):
+    listings = read_listings(spark, odd)
+    study = {r.section: r for r in exchange.listing_data_study(spark, odd).collect()}
+    roles = spark.read.parquet(study["column_roles"].path)
+    assert roles.count() == study["column_roles"].rows == len(listings.columns)
+    assert_same_rows(spark.read.parquet(study["null_profile"].path), odd, NULL_PROFILE_SQL)
+    assert_same_rows(spark.read.parquet(study["numeric_histograms"].path), odd, NUMERIC_HISTOGRAMS_SQL)
+    assert {r.listings for r in study.values()} == {listings.count()}
