@@ -183,7 +183,10 @@ def without_benchmarks(
     least_chars: int = LEAST_CHARS,
     per_block: int = ITEMS_PER_BLOCK,
 ) -> DataFrame:
-    """The documents that contain no benchmark item, with their columns as they were."""
+    """The documents that contain no benchmark item, with their columns as they were.
+
+    Null and empty texts contain none; repeated rows stay.
+    """
     blocks = items.count() // per_block + 1
     for block in _blocks(items, least_chars, per_block):
         docs = docs.where(F.size(_matches(block, error_rate, F.col("text"))) == 0)

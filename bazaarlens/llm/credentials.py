@@ -169,7 +169,7 @@ def credential_findings(docs: DataFrame, forest: tuple[Tree, ...] | None = None,
 
 
 def without_credentials(docs: DataFrame, forest: tuple[Tree, ...] | None = None, least_score: float = LEAST_SCORE) -> DataFrame:
-    """``docs`` with every credential in ``text`` replaced; all rows and other text stay."""
+    """``docs`` with every credential in ``text`` replaced; all rows, null texts and other text stay."""
     forest = forest or credential_forest()
 
     @F.pandas_udf("string")

@@ -121,7 +121,11 @@ def failure_bits() -> Column:
 
 
 def ledger(docs: DataFrame) -> DataFrame:
-    """One row per document: doc_id, the measures and ``failures``."""
+    """One row per document: doc_id, the measures and ``failures``.
+
+    Null texts count as empty and so have too few words. Repeated documents give
+    repeated rows; an empty table gives none.
+    """
     found = docs.select("doc_id", _measured.asNondeterministic()(F.col("text")).alias("m")).select("doc_id", "m.*")
     return found.withColumn("failures", failure_bits())
 
@@ -131,7 +135,7 @@ def passes(policy: Policy, failures: str = "failures") -> Column:
 
 
 def apply_policy(docs: DataFrame, policy: Policy = PROSE) -> DataFrame:
-    """The rows of ``docs`` that pass, with their columns as they were."""
+    """The rows of ``docs`` that pass, with their columns as they were; repeated rows stay."""
     rows = docs.select(F.struct(*docs.columns).alias("document"))
     measured = rows.withColumn("m", _measured.asNondeterministic()(F.col("document.text"))).select("document", "m.*")
     return measured.where(failure_bits().bitwiseAND(F.lit(policy.mask)) == 0).select("document.*")

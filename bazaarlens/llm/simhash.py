@@ -282,6 +282,8 @@ def one_of_each(docs: DataFrame, size: int = SHINGLE_WORDS, distance: int = MAX_
     """One document of each near-duplicate component: the one with the smallest doc_id, all columns kept."""
     rows = docs.select("doc_id", F.struct(*docs.columns).alias("document"))
     printed = saved(with_fingerprint(rows, size, text="document.text"), "fingerprinted")
-    first = F.col("representative") & F.col("doc_id").eqNullSafe(F.col("component_id"))
-    kept = printed.join(_components(printed.select("doc_id", "fingerprint"), distance), "fingerprint").where(first)
+    first = _components(printed.select("doc_id", "fingerprint"), distance).where("representative").alias("first")
+    # The id is part of the join key, so the copies of one text spread over all tasks.
+    same = (F.col("own.fingerprint") == F.col("first.fingerprint")) & F.col("own.doc_id").eqNullSafe(F.col("first.component_id"))
+    kept = printed.alias("own").join(first, same, "left_semi")
     return kept.dropDuplicates(["fingerprint"]).select("document.*")

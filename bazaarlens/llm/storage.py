@@ -13,6 +13,10 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     A lost executor then re-reads files instead of repeating the work, and
     values that depend on row order stay as they were first written.
     """
-    path = fresh_path(df.sparkSession, name)
+    return saved_at(df, fresh_path(df.sparkSession, name))
+
+
+def saved_at(df: DataFrame, path: str) -> DataFrame:
+    """``saved`` under a given new path."""
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaarlens.llm import benchmarks, credentials, packing, quality, queries, simhash
-from bazaarlens.llm.storage import saved
+from bazaarlens.llm.storage import saved_at
+from bazaarlens.session import fresh_path, temporary_tables
 
 
 def reject_poor_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -49,8 +50,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stages over the documents of ``data_dir``; each result is written and read again."""
+    """All stages over the documents of ``data_dir``; each result is written and read again.
+
+    A stage's own work tables are removed once its result is written.
+    """
     docs = queries.table(spark, data_dir, "documents")
     for name, stage in STAGES:
-        docs = saved(stage(spark, docs, data_dir), name)
+        path = fresh_path(spark, name)
+        with temporary_tables(spark):
+            docs = saved_at(stage(spark, docs, data_dir), path)
     return docs
