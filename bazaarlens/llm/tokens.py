@@ -8,8 +8,10 @@ are put together from the cached ids; any other tokenizer encodes whole texts.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterable
 from itertools import chain
+from string import punctuation
 
 import numpy as np
 
@@ -20,6 +22,10 @@ CACHED_WORDS = 300_000
 CACHED_WORD_CHARS = 48
 # A control character that tokenizers keep as a token of its own.
 _SEPARATOR = "\x1f"
+# Code points below this one hold the Latin letters of most languages.
+_LATIN_END = 0x250
+# Longer runs of punctuation are encoded with their word.
+_TAIL_CHARS = 3
 _PROBES = ("a b", "it's 42 x.", "Übung, naïve", "a  b\n\nc\td")
 
 
@@ -40,15 +46,55 @@ class TextEncoder:
         self.by_word = len(self._separator) == ID_BYTES and all(
             self._ids([p])[0] == b"".join(self._ids(_words(p))) for p in _PROBES
         )
-        # Marks that are tokens of their own after a letter: "word." then needs no encoding beside "word".
-        self._marks = {m: self._ids([m])[0] for m in ".," if self._ids([f"ab{m}"])[0] == b"".join(self._ids(["ab", m]))}
+        self._tails: dict[str, bytes | None] = {}
+        self._letters = self._latin_letters()
+        self._latin = re.compile("[" + "".join(map(chr, self._letters)) + "]+") if self._letters else None
+
+    def _latin_letters(self) -> dict[int, str]:
+        """How the tokenizer's inner model spells each Latin letter.
+
+        Latin words need no normalising or splitting beyond that of their letters,
+        so the inner model can encode them alone, in a third of the time. Empty if
+        that does not hold for this tokenizer.
+        """
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        if normalizer is None or splitter is None or any(t.content[:1].isalpha() for t in added):
+            return {}
+        found = {}
+        for letter in filter(str.isalpha, map(chr, range(_LATIN_END))):
+            spelled = splitter.pre_tokenize_str(normalizer.normalize_str(letter))
+            if len(spelled) == 1 and self._model_ids([spelled[0][0]]) == self._ids([letter]):
+                found[ord(letter)] = spelled[0][0]
+        words = ["lighthouses", *("".join(map(chr, found))[i : i + 9] for i in range(0, len(found), 5))]
+        return found if self._model_ids([w.translate(found) for w in words]) == self._ids(words) else {}
+
+    def _tail(self, tail: str) -> bytes | None:
+        """Ids of punctuation at the end of a word, if they do not depend on the word."""
+        if tail not in self._tails:
+            alone = self._ids([tail])[0]
+            apart = all(self._ids([w + tail])[0] == self._ids([w])[0] + alone for w in ("ab", "AB"))
+            self._tails[tail] = alone if apart else None
+        return self._tails[tail]
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
+    def _model_ids(self, words: list[str]) -> list[bytes]:
+        model, ids, ends = self._tokenizer.model, [], [0]
+        for word in words:
+            ids += [t.id for t in model.tokenize(word)]
+            ends.append(len(ids) * ID_BYTES)
+        raw = np.array(ids, "<u4").tobytes()
+        return [raw[a:b] for a, b in zip(ends, ends[1:])]
+
     def _encode_words(self, words: list[str]) -> Iterable[tuple[str, bytes]]:
-        """Several hundred words a call, cut apart at the separator's id."""
+        """Latin words by the inner model; others several hundred a call, cut apart at the separator's id."""
+        if self._latin:
+            latin = list(filter(self._latin.fullmatch, words))
+            yield from zip(latin, self._model_ids([w.translate(self._letters) for w in latin]))
+            words = list(set(words).difference(latin))
         plain = [w for w in words if _SEPARATOR not in w]
         mark = int(np.frombuffer(self._separator, "<u4")[0])
         for i in range(0, len(plain), 512):
@@ -72,12 +118,17 @@ class TextEncoder:
         split = [_words(t) for t in texts]
         new = set(chain.from_iterable(split)).difference(self._cache)
         room = CACHED_WORDS - len(self._cache)
-        # Only lower-case letters, which the tokenizer's own normalisation leaves alone.
-        marked = [w for w in new if w[-1:] in self._marks and w[-2:-1].islower() and w[-2:-1].isalpha()]
-        new = new.difference(marked).union(w[:-1] for w in marked).difference(self._cache)
+        # "word." needs no encoding beside "word".
+        cores = {}
+        for word in new if self._latin else ():
+            core = word.rstrip(punctuation)
+            if 0 < len(word) - len(core) <= _TAIL_CHARS and self._latin.fullmatch(core):
+                if self._tail(word[len(core) :]) is not None:
+                    cores[word] = core
+        new = new.difference(cores).union(cores.values()).difference(self._cache)
         self._cache.update(self._encode_words(list(new)))
-        self._cache.update((w, self._cache[w[:-1]] + self._marks[w[-1]]) for w in marked)
-        new.update(marked)
+        self._cache.update((w, self._cache[core] + self._tails[w[len(core) :]]) for w, core in cores.items())
+        new.update(cores)
         found = [b"".join(map(self._cache.__getitem__, words)) for words in split]
         short = [w for w in new if len(w) <= CACHED_WORD_CHARS][: max(0, room)]
         for word in new.difference(short):

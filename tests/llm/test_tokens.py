@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import io
+import random
 
 import numpy as np
 import pytest
@@ -40,6 +41,18 @@ def test_cached_words_give_the_ids_of_whole_texts(tokenizer_file, odd_texts, pla
         assert [_ids(x) for x in own.encode([t for _, t in odd_texts])] == [ids for _, ids in plain]
 
 
+def test_any_mix_of_letters_and_marks_gives_the_ids_of_whole_texts(tokenizer_file):
+    own, whole = TextEncoder(tokenizer_file), Tokenizer.from_file(tokenizer_file)
+    r = random.Random(4)
+    letters = "abcdeXYZ" + "éÉßüÜñİıǅŉſœŒ" + "Σςжक़한각e\u0301\u0308" + "019" + ".,!*&'-_<|>…»" + "\x1f\x00\u200b\u00a0"
+    words = ["it's", "IT'S.", "we'll...", "<|endoftext|>", "end.<|endoftext|>", "a.....", "'s", "...", "İstanbul,"]
+    for _ in range(40):
+        words += ["".join(r.choices(letters, k=r.randint(1, 9))) for _ in range(200)]
+        words += ["".join(r.choices(letters[:21], k=r.randint(1, 9))) + r.choice(["", ".", "!!", "'", ",***"]) for _ in range(200)]
+        text = "".join(w + r.choice([" ", "  ", "\n", "\t"]) for w in r.sample(words, 300))
+        assert _ids(own.encode([text])[0]) == whole.encode(text, add_special_tokens=False).ids
+
+
 def test_tokenizer_that_keeps_spaces_encodes_whole_texts(tokenizer_file):
     own = TextEncoder(tokenizer_file.replace("word_bpe_49k", "byte_bpe_50k"))
     assert not own.by_word
