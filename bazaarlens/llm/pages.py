@@ -41,54 +41,74 @@ MAIN_WORDS = set("article body content entry main post story text".split())
 _NAME = re.compile(r"[a-z]+|[A-Z][a-z]*")
 
 
+# Elements that hold one line or paragraph; their names say how it looks, not where the article is.
+SINGLE = INLINE | set("p h1 h2 h3 h4 h5 h6 li dt dd td th pre figcaption caption".split())
+
+
+@dataclass
+class Element:
+    """An open or closed element; ``parent`` is its position in the page's list."""
+
+    tag: str
+    parent: int
+    around: bool  # it or an element that holds it is named as around an article
+    named: bool  # its own name is one of an article's container
+
+
 @dataclass
 class Block:
+    element: int = 0
     text: list[str] = field(default_factory=list)
     linked: int = 0
-    around: bool = False
-    main: bool = False
 
 
 class _Flattener(HTMLParser):
-    """Collects the text blocks of a page in order."""
+    """Collects the text blocks of a page in order, and the elements they lie in."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
+        self.elements = [Element("", 0, False, False)]
         self.blocks = [Block()]
-        self._open: list[tuple[str, bool, bool]] = []  # tag, around, main
+        self._open = [0]
         self._unread = self._links = 0
 
     def updatepos(self, i: int, j: int) -> int:
         return j  # line numbers are not needed
 
-    def _break(self) -> None:
-        _, around, main = self._open[-1] if self._open else ("", False, False)
-        if self.blocks[-1].text:
-            self.blocks.append(Block())
-        self.blocks[-1].around, self.blocks[-1].main = around, main
+    def _break_at(self, tag: str) -> None:
+        """Start a new block, unless an inline tag leaves the text where it is."""
+        at, last = self._open[-1], self.blocks[-1]
+        if tag in INLINE and self.elements[at].around == self.elements[last.element].around:
+            return
+        if last.text:
+            self.blocks.append(Block(at))
+        else:
+            last.element = at
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag not in VOID:
-            named = {w.lower() for k, v in attrs if k in ("class", "id", "role") and v for w in _NAME.findall(v)}
-            _, around, main = self._open[-1] if self._open else ("", False, False)
-            main = main or tag in MAIN or bool(named & MAIN_WORDS)
-            around = around or tag in AROUND or bool(named & AROUND_WORDS) and tag not in ("html", "body", "article", "main")
-            self._open.append((tag, around, main))
+            names = {w.lower() for k, v in attrs if k in ("class", "id", "role") and v for w in _NAME.findall(v)}
+            parent = self._open[-1]
+            around = tag in AROUND or bool(names & AROUND_WORDS) and tag not in ("html", "body", "article", "main")
+            named = tag not in SINGLE and bool(names & MAIN_WORDS)
+            self._open.append(len(self.elements))
+            self.elements.append(Element(tag, parent, around or self.elements[parent].around, named))
             self._unread += tag in UNREAD
             self._links += tag == "a"
-        if tag not in INLINE or self._open and self._open[-1][1] != self.blocks[-1].around:
-            self._break()
+        self._break_at(tag)
 
     def handle_endtag(self, tag: str) -> None:
         # An end tag closes what was left open inside its element, and nothing if that is not open.
-        at = next((i for i in range(len(self._open) - 1, -1, -1) if self._open[i][0] == tag), None)
+        at = next((i for i in range(len(self._open) - 1, 0, -1) if self.elements[self._open[i]].tag == tag), None)
         if at is not None:
-            for closed, _, _ in self._open[at:]:
-                self._unread -= closed in UNREAD
-                self._links -= closed == "a"
-            del self._open[at:]
-        if tag not in INLINE or (self._open[-1][1] if self._open else False) != self.blocks[-1].around:
-            self._break()
+            self._close_from(at)
+        self._break_at(tag)
+
+    def _close_from(self, at: int) -> None:
+        for closed in self._open[at:]:
+            self._unread -= self.elements[closed].tag in UNREAD
+            self._links -= self.elements[closed].tag == "a"
+        del self._open[at:]
 
     def handle_data(self, data: str) -> None:
         if not self._unread:
@@ -97,24 +117,46 @@ class _Flattener(HTMLParser):
                 self.blocks[-1].linked += len(data.split())
 
 
+def _inside(elements: list[Element], marked: list[bool]) -> list[bool]:
+    """Whether each element is a marked one or lies in one."""
+    inside = list(marked)
+    for i, e in enumerate(elements[1:], 1):
+        inside[i] = inside[i] or inside[e.parent]
+    return inside
+
+
+def _main_elements(elements: list[Element], words: list[int]) -> list[bool]:
+    """Elements in ``article``, ``main`` or a container named like one that holds most of the text.
+
+    ``words`` counts the words directly in each element that are not around an article.
+    """
+    held = list(words)
+    for i in range(len(elements) - 1, 0, -1):
+        held[elements[i].parent] += held[i]
+    return _inside(elements, [e.tag in MAIN or e.named and 2 * n > held[0] for e, n in zip(elements, held)])
+
+
 FEATURES = ("words", "links", "words_before", "links_before", "words_after", "links_after", "around", "main")
 
 
-def blocks_of(html: str | None) -> tuple[list[str], np.ndarray]:
-    """Texts of the page's blocks, white space collapsed, and their features."""
+def blocks_of(html: str | None) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Texts of the page's blocks, white space collapsed, their features, and which lie in ``article`` or ``main``."""
     parser = _Flattener()
     parser.feed(html or "")
     parser.close()
-    texts, rows = [], []
-    for block in parser.blocks:
-        words = "".join(block.text).split()
-        if words:
-            texts.append(" ".join(words))
-            rows.append((len(words), min(1.0, block.linked / len(words)), block.around, block.main))
+    elements = parser.elements
+    found = [(b, words) for b in parser.blocks if (words := "".join(b.text).split())]
+    around = [e.around for e in elements]
+    free = [0] * len(elements)
+    for block, words in found:
+        free[block.element] += 0 if around[block.element] else len(words)
+    main, article = _main_elements(elements, free), _inside(elements, [e.tag in MAIN for e in elements])
+    rows = [(len(words), min(1.0, b.linked / len(words)), around[b.element], main[b.element]) for b, words in found]
     own = np.array(rows, float).reshape(-1, 4)
     edge = np.zeros((1, 2))
     before, after = np.vstack([edge, own[:-1, :2]]), np.vstack([own[1:, :2], edge])
-    return texts, np.hstack([own[:, :2], before[: len(own)], after[: len(own)], own[:, 2:]])
+    x = np.hstack([own[:, :2], before[: len(own)], after[: len(own)], own[:, 2:]])
+    return [" ".join(words) for _, words in found], x, np.array([article[b.element] for b, _ in found], bool)
 
 
 # Labelled blocks: words, link density, the same of the block before and after, inside an
@@ -187,14 +229,13 @@ def block_classifier(labelled: tuple[tuple[float, ...], ...] = LABELLED_BLOCKS)
 def main_text(html: str | None, classifier: Tree | None = None) -> str:
     """The article's blocks in page order, one per line; empty if there is none.
 
-    On a page that marks its article (``article``, ``main`` or a class such as
-    ``content``), text outside that element is not part of it.
+    On a page with an ``article`` or ``main`` element, text outside that element is
+    not part of it. Names such as ``content`` only help to judge the blocks inside.
     """
-    texts, x = blocks_of(html)
+    texts, x, inside = blocks_of(html)
     if not texts:
         return ""
     chosen = (classifier or block_classifier()).predict(x) >= 0.5
-    inside = x[:, FEATURES.index("main")] == 1
     if (chosen & inside).any():
         chosen &= inside
     return "\n".join(t for t, keep in zip(texts, chosen) if keep)
