@@ -39,8 +39,11 @@ AROUND_WORDS = set(
 MAIN = {"article", "main"}
 MAIN_WORDS = set("article body content entry main post story text".split())
 _NAME = re.compile(r"[a-z]+|[A-Z][a-z]*")
-
-
+# Elements that never hold a whole page, and names of text that can be longer than the article.
+NEVER_WRAPPERS = {"nav", "footer", "aside", "menu", "dialog"}
+LONG_AROUND_WORDS = set("comment comments consent cookie cookies disclaimer reactions related replies".split())
+# With fewer words than this outside marked elements, the article must be in one of them.
+LEAST_ARTICLE_WORDS = 40
 # Elements that hold one line or paragraph; their names say how it looks, not where the article is.
 SINGLE = INLINE | set("p h1 h2 h3 h4 h5 h6 li dt dd td th pre figcaption caption".split())
 
@@ -51,8 +54,9 @@ class Element:
 
     tag: str
     parent: int
-    around: bool  # it or an element that holds it is named as around an article
+    around: int  # the innermost element named as around an article that it is or lies in; 0 if none
     named: bool  # its own name is one of an article's container
+    names: set[str]  # words of its own name that are in AROUND_WORDS
 
 
 @dataclass
@@ -67,7 +71,7 @@ class _Flattener(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.elements = [Element("", 0, False, False)]
+        self.elements = [Element("", 0, 0, False, set())]
         self.blocks = [Block()]
         self._open = [0]
         self._unread = self._links = 0
@@ -90,9 +94,10 @@ class _Flattener(HTMLParser):
             names = {w.lower() for k, v in attrs if k in ("class", "id", "role") and v for w in _NAME.findall(v)}
             parent = self._open[-1]
             around = tag in AROUND or bool(names & AROUND_WORDS) and tag not in ("html", "body", "article", "main")
+            at = len(self.elements)
             named = tag not in SINGLE and bool(names & MAIN_WORDS)
-            self._open.append(len(self.elements))
-            self.elements.append(Element(tag, parent, around or self.elements[parent].around, named))
+            self._open.append(at)
+            self.elements.append(Element(tag, parent, at if around else self.elements[parent].around, named, names & AROUND_WORDS))
             self._unread += tag in UNREAD
             self._links += tag == "a"
         self._break_at(tag)
@@ -125,6 +130,45 @@ def _inside(elements: list[Element], marked: list[bool]) -> list[bool]:
     return inside
 
 
+def _wrappers(elements: list[Element], words: list[int]) -> set[int]:
+    """Elements named as around an article that hold the article itself, such as a form around the whole page.
+
+    ``words`` counts the words directly in each element that are not links. One
+    marked element is chosen by the text in it and in no marked element further
+    in: it holds ``main``, or more text than lies outside all marked elements
+    while no article is elsewhere. All marked elements around it are wrappers too.
+    """
+    text: dict[int, int] = {0: 0}
+    leads: dict[int, set[str]] = {}
+    nearest = [0] * len(elements)  # the innermost article or main
+    articles = set()  # those with text outside all marked elements
+    for i, (e, n) in enumerate(zip(elements, words)):
+        nearest[i] = i if e.tag in MAIN else nearest[e.parent]
+        text[e.around] = text.get(e.around, 0) + n
+        if e.tag in MAIN | {"h1"} and not e.names:
+            leads.setdefault(e.around, set()).add(e.tag)
+        if n and not e.around and nearest[i]:
+            articles.add(nearest[i])
+    best = (False, 0, 0)
+    for k, n in text.items():
+        up, named, never = k, set(), k == 0
+        while up:
+            named |= elements[up].names
+            never = never or elements[up].tag in NEVER_WRAPPERS
+            up = elements[elements[up].parent].around
+        own = leads.get(k, set())
+        if never or not n:
+            continue
+        alone = n > text[0] and articles <= {nearest[k]}
+        if "main" in own or alone and (own or text[0] < LEAST_ARTICLE_WORDS and not named & LONG_AROUND_WORDS):
+            best = max(best, ("main" in own, n, k))
+    found, up = set(), best[2]
+    while up:
+        found.add(up)
+        up = elements[elements[up].parent].around
+    return found
+
+
 def _main_elements(elements: list[Element], words: list[int]) -> list[bool]:
     """Elements in ``article``, ``main`` or a container named like one that holds most of the text.
 
@@ -146,8 +190,11 @@ def blocks_of(html: str | None) -> tuple[list[str], np.ndarray, np.ndarray]:
     parser.close()
     elements = parser.elements
     found = [(b, words) for b in parser.blocks if (words := "".join(b.text).split())]
-    around = [e.around for e in elements]
-    free = [0] * len(elements)
+    unlinked, free = [0] * len(elements), [0] * len(elements)
+    for block, words in found:
+        unlinked[block.element] += max(0, len(words) - block.linked)
+    wrappers = _wrappers(elements, unlinked) if any(e.around for e in elements) else set()
+    around = [e.around > 0 and e.around not in wrappers for e in elements]
     for block, words in found:
         free[block.element] += 0 if around[block.element] else len(words)
     main, article = _main_elements(elements, free), _inside(elements, [e.tag in MAIN for e in elements])
