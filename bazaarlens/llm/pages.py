@@ -9,6 +9,7 @@ to the article.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -28,6 +29,22 @@ INLINE = set(
     "a abbr b bdi bdo cite code data del dfn em font i img ins kbd label mark q ruby rt rp s samp small span strong sub sup time tt u var wbr".split()
 )
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+# End tags that may be left out: a tag closes the open elements listed first, up to one of those listed second.
+_SCOPES = {"table", "td", "th", "caption", "button", "object", "template", "svg"}
+_ENDS_P = """address article aside blockquote center details dialog dir div dl dd dt fieldset figcaption figure footer form h1 h2 h3
+    h4 h5 h6 header hgroup hr li main menu nav ol p pre search section summary table ul""".split()
+_ROWS = {"caption", "colgroup", "tr", "td", "th"}
+IMPLIED_ENDS = {
+    "li": ({"li"}, {"ul", "ol", "menu", "dir"} | _SCOPES),
+    **dict.fromkeys(("dt", "dd"), ({"dt", "dd"}, {"dl"} | _SCOPES)),
+    **dict.fromkeys(("rt", "rp"), ({"rt", "rp"}, {"ruby"})),
+    **dict.fromkeys(("td", "th"), ({"td", "th", "caption", "colgroup"}, {"tr", "table"})),
+    "tr": (_ROWS, {"table"}),
+    **dict.fromkeys(("thead", "tbody", "tfoot"), (_ROWS | {"thead", "tbody", "tfoot"}, {"table"})),
+}
+P_ENDS = dict.fromkeys(_ENDS_P, ({"p"}, _SCOPES))
+# Elements that may stand in the head; any other one ends it.
+IN_HEAD = set("base basefont bgsound head link meta noscript script style template title".split())
 # Elements and words in class, id and role that name what is around an article.
 AROUND = {"nav", "footer", "aside", "header", "form", "menu", "dialog"}
 AROUND_WORDS = set(
@@ -74,6 +91,7 @@ class _Flattener(HTMLParser):
         self.elements = [Element("", 0, 0, False, set())]
         self.blocks = [Block()]
         self._open = [0]
+        self._count: Counter[str] = Counter()  # open elements by tag
         self._unread = self._links = 0
 
     def updatepos(self, i: int, j: int) -> int:
@@ -89,7 +107,25 @@ class _Flattener(HTMLParser):
         else:
             last.element = at
 
+    def _imply_ends(self, tag: str) -> None:
+        """Close the elements whose end tags may be left out before ``tag``."""
+        if self._count["head"] and (tag == "body" or tag not in IN_HEAD and self.elements[self._open[-1]].tag == "head"):
+            self._close("head")
+        for ended, scopes in filter(None, (P_ENDS.get(tag), IMPLIED_ENDS.get(tag))):
+            if not any(self._count[t] for t in ended):
+                continue
+            outermost = None
+            for at in range(len(self._open) - 1, 0, -1):
+                own = self.elements[self._open[at]].tag
+                if own in ended:
+                    outermost = at
+                elif outermost or own in scopes:
+                    break
+            if outermost:
+                self._close_from(outermost)
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        self._imply_ends(tag)
         if tag not in VOID:
             names = {w.lower() for k, v in attrs if k in ("class", "id", "role") and v for w in _NAME.findall(v)}
             parent = self._open[-1]
@@ -98,24 +134,32 @@ class _Flattener(HTMLParser):
             named = tag not in SINGLE and bool(names & MAIN_WORDS)
             self._open.append(at)
             self.elements.append(Element(tag, parent, at if around else self.elements[parent].around, named, names & AROUND_WORDS))
+            self._count[tag] += 1
             self._unread += tag in UNREAD
             self._links += tag == "a"
         self._break_at(tag)
 
     def handle_endtag(self, tag: str) -> None:
-        # An end tag closes what was left open inside its element, and nothing if that is not open.
-        at = next((i for i in range(len(self._open) - 1, 0, -1) if self.elements[self._open[i]].tag == tag), None)
-        if at is not None:
-            self._close_from(at)
+        self._close(tag)
         self._break_at(tag)
 
+    def _close(self, tag: str) -> None:
+        """Close the innermost open ``tag`` with what was left open inside it; nothing if none is open."""
+        if self._count[tag]:
+            self._close_from(next(i for i in range(len(self._open) - 1, 0, -1) if self.elements[self._open[i]].tag == tag))
+
     def _close_from(self, at: int) -> None:
         for closed in self._open[at:]:
-            self._unread -= self.elements[closed].tag in UNREAD
-            self._links -= self.elements[closed].tag == "a"
+            tag = self.elements[closed].tag
+            self._count[tag] -= 1
+            self._unread -= tag in UNREAD
+            self._links -= tag == "a"
         del self._open[at:]
 
     def handle_data(self, data: str) -> None:
+        if self.elements[self._open[-1]].tag == "head" and data.strip():
+            self._close("head")
+            self._break_at("head")
         if not self._unread:
             self.blocks[-1].text.append(data)
             if self._links:
@@ -142,6 +186,8 @@ def _wrappers(elements: list[Element], words: list[int]) -> set[int]:
     leads: dict[int, set[str]] = {}
     nearest = [0] * len(elements)  # the innermost article or main
     articles = set()  # those with text outside all marked elements
+    never = _inside(elements, [e.tag in NEVER_WRAPPERS for e in elements])
+    long = _inside(elements, [bool(e.names & LONG_AROUND_WORDS) for e in elements])
     for i, (e, n) in enumerate(zip(elements, words)):
         nearest[i] = i if e.tag in MAIN else nearest[e.parent]
         text[e.around] = text.get(e.around, 0) + n
@@ -151,16 +197,11 @@ def _wrappers(elements: list[Element], words: list[int]) -> set[int]:
             articles.add(nearest[i])
     best = (False, 0, 0)
     for k, n in text.items():
-        up, named, never = k, set(), k == 0
-        while up:
-            named |= elements[up].names
-            never = never or elements[up].tag in NEVER_WRAPPERS
-            up = elements[elements[up].parent].around
-        own = leads.get(k, set())
-        if never or not n:
+        if not k or not n or never[k]:
             continue
+        own = leads.get(k, set())
         alone = n > text[0] and articles <= {nearest[k]}
-        if "main" in own or alone and (own or text[0] < LEAST_ARTICLE_WORDS and not named & LONG_AROUND_WORDS):
+        if "main" in own or alone and (own or text[0] < LEAST_ARTICLE_WORDS and not long[k]):
             best = max(best, ("main" in own, n, k))
     found, up = set(), best[2]
     while up:
