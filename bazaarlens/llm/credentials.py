@@ -26,14 +26,26 @@ REPLACEMENT = "[credential removed]"
 # Labelled findings the default forest is trained on.
 TRAINING_FINDINGS = 1500
 
-_CANDIDATE = re.compile(r"(?<![\w+/=.~-])(?=[\w+/=.~@:-]{0,60}\d|[\w-]*[a-z][A-Z])[A-Za-z0-9+/=_.~@:-]{16,}")
+# A name with its assignment sign, as in API_KEY=... or token:...; "https:" before "//" is none.
+_PART = r"\d{0,3}[A-Za-z]+\d{0,3}"
+_NAMED = rf"[-_./]*{_PART}(?:[-_./]+(?:{_PART}|\d{{1,3}}))*[-_.]*[:=]+(?=[\w+/.~-])(?!//)"
+# A private key in PEM form, also one written on a single line or cut off before its end.
+_GAP = r"(?:[\s\"'>|#*,]|\\[nr])"
+_PRIVATE_KEY = (
+    rf"-----BEGIN [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----{_GAP}*+(?:[A-Z][A-Za-z-]+: [^\n\\]*{_GAP}++)*+"
+    rf"(?:[A-Za-z0-9+/=]{{40,}}+{_GAP}*+)++(?:(?:[A-Za-z0-9+/=]++{_GAP}*+){{0,3}}-----END [A-Z0-9 ]*-----)?"
+)
+_CANDIDATE = re.compile(
+    rf"(?P<block>{_PRIVATE_KEY})|(?<![\w+/=.~-])(?=[A-Za-z0-9+/=_.~@:-]{{16}})(?>(?:{_NAMED}){{0,8}})"
+    r"(?P<run>(?=[\w+/=.~@:-]{0,60}\d|[\w-]*[a-z][A-Z])[A-Za-z0-9+/=_.~@:-]{16,})"
+)
 _CONTEXT_CHARS = 40
-_WORDS = re.compile(r"[a-z]+")
+_WORDS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 
 # Words that stand before real keys, and before values that only look like keys.
-KEY_WORDS = set("access api auth authorization bearer client credential credentials key passphrase passwd password private pwd secret token".split())
+KEY_WORDS = set("access api apikey auth authorization bearer client credential credentials key passphrase passwd password private pwd secret token".split())
 HARMLESS_WORDS = set(
-    "build checksum commit digest email etag file hash host id image integrity md5 number order page path phone revision see sha sha256 trace url uuid version visit".split()
+    "build certificate checksum commit digest email etag file hash host id image integrity md5 number order page path phone public revision see sha sha256 trace url uuid version visit".split()
 )
 # Parts of readable identifiers and placeholders.
 DICTIONARY = tuple(
@@ -59,6 +71,7 @@ FEATURES = (
     "key_word",
     "harmless_word",
     "assigned",
+    "private_key_block",
 )
 _CLASS = bytes.maketrans(
     (string.ascii_lowercase + string.ascii_uppercase + string.digits).encode(), b"a" * 26 + b"A" * 26 + b"0" * 10
@@ -66,12 +79,16 @@ _CLASS = bytes.maketrans(
 
 
 def candidates(text: str) -> list[tuple[int, int]]:
-    """Spans of the key-like runs of a text; trailing punctuation does not belong to a run."""
+    """Spans of a text's private key blocks and key-like runs.
+
+    A name and assignment sign before a run and punctuation after it do not belong to it.
+    """
     spans = []
     for m in _CANDIDATE.finditer(text):
-        end = m.start() + len(m.group().rstrip(".:=") if not m.group().endswith("==") else m.group())
-        if end - m.start() >= 16:
-            spans.append((m.start(), end))
+        start, found = m.start(m.lastgroup), m[m.lastgroup]
+        end = start + len(found.rstrip(".:=") if m.lastgroup == "run" and not found.endswith("==") else found.rstrip())
+        if end - start >= 16:
+            spans.append((start, end))
     return spans
 
 
@@ -79,7 +96,7 @@ def features(text: str, start: int, end: int) -> tuple[float, ...]:
     """The values of ``FEATURES`` for one candidate."""
     own, before = text[start:end], text[max(0, start - _CONTEXT_CHARS) : start]
     kinds = own.encode().translate(_CLASS)
-    nearest = _WORDS.findall(before.lower())[-3:]
+    nearest = [w.lower() for w in _WORDS.findall(before)[-3:]]
     size = len(own)
     return (
         size,
@@ -91,11 +108,15 @@ def features(text: str, start: int, end: int) -> tuple[float, ...]:
         any(w in KEY_WORDS for w in nearest),
         any(w in HARMLESS_WORDS for w in nearest),
         before.rstrip(" \"'`").endswith(("=", ":")) or nearest[-1:] == ["bearer"],
+        own.startswith("-----BEGIN "),
     )
 
 
 def labelled_findings(rows: int = TRAINING_FINDINGS, seed: int = 0) -> Iterator[tuple[str, int, int, bool]]:
-    """Invented findings with their labels: (text, start, end, is a credential)."""
+    """Invented findings with their labels: (text, start, end, is a credential).
+
+    The spans are those that ``candidates`` finds in the texts.
+    """
     r = random.Random(seed)
     hexes, keys = "0123456789abcdef", string.ascii_letters + string.digits
 
@@ -105,17 +126,25 @@ def labelled_findings(rows: int = TRAINING_FINDINGS, seed: int = 0) -> Iterator[
     def words(join: str, least: int = 2) -> str:
         return join.join(r.choices(DICTIONARY, k=r.randint(least, 5)))
 
-    for _ in range(rows):
+    def block(kind: str) -> str:
+        lines = [some(keys + "+/", 64) for _ in range(r.randint(1, 26))] + [some(keys, 8, 20, 36) + "=="]
+        return "\n".join([f"-----BEGIN {kind}-----", *lines, f"-----END {kind}-----"])
+
+    found = 0
+    while found < rows:
         real = r.random() < 0.5
         if real:
             value = r.choice([some(hexes, 32, 40, 64), some(keys, 20, 32, 40, 48), some(keys + "+/", 40, 44, 64), "sk_live_" + some(keys, 24), some(hexes, 32, 40).upper()])
             name = r.choice(sorted(KEY_WORDS))
-            lead = r.choice([f'{name} = "', f"{name}: ", f"{name}=", f"my {name} is ", f'"{name}": "', "bearer ", f"{words('_')}_{name} = '"])
+            lead = r.choice([f'{name} = "', f"{name}: ", f"{name}=", f"my {name} is ", f'"{name}": "', "bearer ", f"{words('_')}_{name} = '", f"{words('_')}_{name}=", f"{name}:", f"?{name}=", f"--{name}="])
+            if r.random() < 0.1:
+                value, lead = block(r.choice(["PRIVATE KEY", "RSA PRIVATE KEY", "EC PRIVATE KEY", "OPENSSH PRIVATE KEY"])), r.choice([lead, "", "\n"])
         else:
             value, lead = r.choice(
                 [
-                    (some(hexes, 32, 40, 64), r.choice(["commit ", "sha256: ", "checksum ", "md5 = ", "image digest ", "etag: "])),
-                    (some(hexes, 8) + "-" + some(hexes, 4) + "-" + some(hexes, 4) + "-" + some(hexes, 12), r.choice(["id: ", "uuid = ", "trace ", "order "])),
+                    (some(hexes, 32, 40, 64), r.choice(["commit ", "sha256: ", "checksum ", "md5 = ", "image digest ", "etag: ", "commit=", "sha256:", "?hash=", "md5:"])),
+                    (some(hexes, 8) + "-" + some(hexes, 4) + "-" + some(hexes, 4) + "-" + some(hexes, 12), r.choice(["id: ", "uuid = ", "trace ", "order ", "id=", "trace:"])),
+                    (block(r.choice(["PUBLIC KEY", "CERTIFICATE", "RSA PUBLIC KEY"])), r.choice(["", "\n"])),
                     (some(string.digits, 16, 18, 20), r.choice(["order ", "", "number: ", "the ", "phone "])),
                     (words("/", 3) + some(string.digits, 1, 2) + ".txt", r.choice(["path: ", "file ", "see /", "in "])),
                     (some(string.ascii_lowercase, 5, 9) + some(string.digits, 2) + "@mail." + words(".") + ".com", r.choice(["email ", "write to ", ""])),
@@ -125,8 +154,11 @@ def labelled_findings(rows: int = TRAINING_FINDINGS, seed: int = 0) -> Iterator[
                     (some(hexes, 32, 40), r.choice(["the text then has ", "and ", "version ", "see revision "])),
                 ]
             )
-        lead = words(" ") + " " + (lead.upper() if r.random() < 0.15 else lead)
-        yield f'{lead}{value}" {words(" ")}', len(lead), len(lead) + len(value), real
+        text = f'{words(" ")} {lead.upper() if r.random() < 0.15 else lead}{value}" {words(" ")}'
+        # Of a harmless block, one line is enough.
+        spans = candidates(text)[:1]
+        found += len(spans)
+        yield from ((text, *span, real) for span in spans)
 
 
 @lru_cache
