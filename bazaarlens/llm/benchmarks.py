@@ -23,8 +23,10 @@ from bazaarlens.llm.storage import saved
 
 # Edits allowed per character of an item (after normalisation).
 ERROR_RATE = 0.05
-# Shorter items say too little to count as leaked.
+# Shorter items count as leaked only if they occur unchanged, as whole words.
 LEAST_CHARS = 40
+# Short items of fewer words occur in any text and say nothing about a leak.
+LEAST_WORDS = 4
 # Items per automaton; a larger set is matched in blocks, each with a pass of its own.
 ITEMS_PER_BLOCK = 20_000
 
@@ -75,13 +77,14 @@ def closest(masks: dict[str, int], size: int, text: str) -> tuple[int, int]:
 class ItemMatcher:
     """Finds the items of one block in normalised texts."""
 
-    def __init__(self, items: list[tuple[int, str]], error_rate: float):
+    def __init__(self, items: list[tuple[int, str]], error_rate: float, least_chars: int = LEAST_CHARS):
         import ahocorasick
 
         self._items = []
+        self._least_chars = least_chars
         pieces: dict[str, list[tuple[int, int]]] = {}
         for item_id, text in items:
-            most = int(len(text) * error_rate)
+            most = int(len(text) * error_rate) if len(text) >= least_chars else 0
             cuts = np.linspace(0, len(text), most + 2).astype(int).tolist()
             for a, b in zip(cuts, cuts[1:]):
                 pieces.setdefault(text[a:b], []).append((len(self._items), a))
@@ -106,6 +109,8 @@ class ItemMatcher:
                     continue
                 tried.add((k, start))
                 _, item, most, masks, reverse = self._items[k]
+                if len(item) < self._least_chars and f" {text[max(0, start - 1) : start + len(item) + 1]} ".find(f" {item} ") < 0:
+                    continue
                 if start >= 0 and text.startswith(item, start):
                     best[k] = (0, start, start + len(item))
                     continue
@@ -129,12 +134,12 @@ def _original_spans(text: str, found: list[tuple[int, int, int, int]]) -> list[d
     return spans
 
 
-def _matches(items: list[tuple[int, str]], error_rate: float, text: Column) -> Column:
+def _matches(items: list[tuple[int, str]], error_rate: float, least_chars: int, text: Column) -> Column:
     """Array of the items found in each text."""
 
     @F.pandas_udf(_MATCHES)
     def match(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        matcher = ItemMatcher(items, error_rate)
+        matcher = ItemMatcher(items, error_rate, least_chars)
         for texts in batches:
             found = [matcher.find(normalised(t)) for t in texts]
             yield pd.Series([_original_spans(t, f) if f else [] for t, f in zip(texts, found)], dtype=object)
@@ -148,7 +153,7 @@ def _blocks(items: DataFrame, least_chars: int, per_block: int) -> Iterator[list
     for k in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).select("item_id", "text").collect()
         block = {(r.item_id, normalised(r.text)) for r in rows if r.item_id is not None}
-        yield sorted(x for x in block if len(x[1]) >= least_chars)
+        yield sorted(x for x in block if len(x[1]) >= least_chars or x[1].count(" ") + 1 >= LEAST_WORDS)
 
 
 def benchmark_matches(
@@ -162,14 +167,15 @@ def benchmark_matches(
 
     Returns doc_id, item_id, the edit distance, and ``start`` and ``length`` of
     the passage in the original text. Case, punctuation and white space do not
-    count. Items without an id or with fewer than ``least_chars`` normalised
-    characters match nothing, nor do null or empty texts. Repeated documents
-    give repeated rows.
+    count. Items with fewer than ``least_chars`` normalised characters must occur
+    unchanged as whole words, and match nothing if they have fewer than
+    ``LEAST_WORDS`` words. Items without an id match nothing, nor do null or
+    empty texts. Repeated documents give repeated rows.
     """
     found = None
     blocks = list(range(items.count() // per_block + 1))
     for block in _blocks(items, least_chars, per_block):
-        rows = docs.select("doc_id", F.explode(_matches(block, error_rate, F.col("text"))).alias("m")).select("doc_id", "m.*")
+        rows = docs.select("doc_id", F.explode(_matches(block, error_rate, least_chars, F.col("text"))).alias("m")).select("doc_id", "m.*")
         if len(blocks) > 1:
             rows = saved(rows, "matches")
         found = rows if found is None else found.unionByName(rows)
@@ -185,11 +191,13 @@ def without_benchmarks(
 ) -> DataFrame:
     """The documents that contain no benchmark item, with their columns as they were.
 
-    Null and empty texts contain none; repeated rows stay.
+    Items count as in ``benchmark_matches``, but need no id. Null and empty texts
+    contain none; repeated rows stay.
     """
+    items = items.select(F.lit(0).cast("long").alias("item_id"), "text")
     blocks = items.count() // per_block + 1
     for block in _blocks(items, least_chars, per_block):
-        docs = docs.where(F.size(_matches(block, error_rate, F.col("text"))) == 0)
+        docs = docs.where(F.size(_matches(block, error_rate, least_chars, F.col("text"))) == 0)
         if blocks > 1:
             docs = saved(docs, "without-matches")
     return docs
