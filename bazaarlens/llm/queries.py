@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaarlens.llm import archive, benchmarks, credentials, lengths, packing, pages, quality, simhash, toxicity
+from bazaarlens.llm import archive, benchmarks, credentials, infill, lengths, packing, pages, quality, simhash, toxicity
 from bazaarlens.llm.tokens import ID_BYTES
 from bazaarlens.session import fresh_path
 
@@ -112,3 +112,18 @@ def leaked_credentials(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every benchmark item found in a document, with its place and edit distance."""
     return benchmarks.benchmark_matches(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example: its form, lengths and the digests of both directions."""
+    made = infill.with_infill(table(spark, data_dir, "documents").select("doc_id", "text"))
+    output, form = F.col("infill.output"), F.col("infill.form")
+    return made.select(
+        "doc_id",
+        F.col("infill.units").alias("n"),
+        form.alias("form"),
+        "infill.prefix_chars",
+        "infill.middle_chars",
+        F.sha2(output, 256).alias("output_sha256"),
+        F.sha2(infill.restored(output, form), 256).alias("restored_sha256"),
+    )
