@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaarlens.llm import archive, benchmarks, credentials, infill, lengths, packing, pages, quality, simhash, toxicity
+from bazaarlens.llm import archive, benchmarks, credentials, infill, lengths, lshforest, packing, pages, quality, simhash, toxicity
 from bazaarlens.llm.tokens import ID_BYTES
 from bazaarlens.session import fresh_path
 
@@ -127,3 +127,8 @@ def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(output, 256).alias("output_sha256"),
         F.sha2(infill.restored(output, form), 256).alias("restored_sha256"),
     )
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class of every document under shingle sets that are at least 85% alike, and the one kept of each class."""
+    return lshforest.near_duplicates(table(spark, data_dir, "documents"))
