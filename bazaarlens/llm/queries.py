@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaarlens.llm import archive, benchmarks, credentials, infill, lengths, lshforest, packing, pages, quality, simhash, toxicity
+from bazaarlens.llm import archive, benchmarks, credentials, infill, lengths, lshforest, packing, pages, quality, simhash, toxicity, whitening
 from bazaarlens.llm.tokens import ID_BYTES
 from bazaarlens.session import fresh_path
 
@@ -132,3 +132,35 @@ def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class of every document under shingle sets that are at least 85% alike, and the one kept of each class."""
     return lshforest.near_duplicates(table(spark, data_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every finite embedding, in steps of 1/256, on the four leading components of the distinct ones.
+
+    ``deviation`` is the squared distance from the mean times n squared, exact,
+    and null where that exceeds a long.
+    """
+    usable = table(spark, data_dir, "embeddings").where(whitening.is_finite(F.col("embedding")))
+    steps = F.transform("embedding", lambda c: F.floor(c.cast("double") * 256).cast("long"))
+    rows = usable.select("vec_id", steps.alias("x"))
+    model = whitening.fit_whitening(rows, "x")
+    schema = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+    if model is None:
+        return spark.createDataFrame([], schema)
+    sums = F.array(*(F.lit(int(s)).cast("long") for s in model.sums))
+    squares = F.zip_with("x", sums, lambda v, s: F.try_multiply(model.n * v - s, model.n * v - s))
+    shares = F.array(*(F.lit(float(e / model.trace)) for e in model.eigenvalues))
+    placed = rows.where(F.size("x") == len(model.sums)).select(
+        "vec_id",
+        F.aggregate(squares, F.lit(0).cast("long"), F.try_add).alias("deviation"),
+        F.posexplode(whitening.whitened(model, F.col("x"))).alias("at", "whitened"),
+    )
+    return placed.select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        shares[F.col("at")].alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
