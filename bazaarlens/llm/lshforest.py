@@ -31,8 +31,8 @@ from bazaarlens.llm.storage import saved
 SHINGLE_WORDS = 3
 MIN_SIMILARITY_PERCENT = 85
 VALUES = 128
-# Prefix length of a region and number of orders, from shallow to deep.
-DEPTHS = ((4, 20), (8, 64), (12, 160))
+# Prefix length of a region and number of orders in each wave, from shallow to deep.
+DEPTHS = ((4, (2, 4, 14)), (8, (64,)), (12, (160,)))
 # Regions with more sets go on to the next depth.
 REGION_ROWS = 1000
 # Full sets compared in one task, in bytes of their hashes.
@@ -131,8 +131,8 @@ def _links(frame: pd.DataFrame, found: list[tuple[int, int]]) -> pd.DataFrame:
     return pd.DataFrame({"a": ids[pairs[:, 0]], "b": ids[pairs[:, 1]]})
 
 
-def _orders(depth: int, count: int) -> np.ndarray:
-    draw = np.random.default_rng(depth)
+def _orders(depth: int, wave: int, count: int) -> np.ndarray:
+    draw = np.random.default_rng([depth, wave])
     return np.array([draw.permutation(VALUES) for _ in range(count)])
 
 
@@ -140,14 +140,13 @@ def _values(frame: pd.DataFrame) -> np.ndarray:
     return np.frombuffer(b"".join(frame["signature"]), np.uint16).reshape(-1, VALUES)
 
 
-def _regions(depth: int, count: int):
+def _regions(orders: np.ndarray, depth: int):
     """Rows (order, region, set_id): a region's number is a hash of the first values in its order."""
-    orders = _orders(depth, count)[:, :depth]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             values = _values(batch).astype(np.uint64)
-            for k, order in enumerate(orders):
+            for k, order in enumerate(orders[:, :depth]):
                 region = np.zeros(len(batch), np.uint64)
                 for column in order:
                     region = (region ^ values[:, column]) * np.uint64(0xD6E8FEB86659FD93)
@@ -157,63 +156,75 @@ def _regions(depth: int, count: int):
     return run
 
 
-def _alike(depth: int, count: int, percent: int):
-    """Links between sets of a region whose sizes and signatures allow the similarity."""
-    orders, fewest = _orders(depth, count), fewest_equal_values(percent)
+def _alike(orders: np.ndarray, depth: int, percent: int):
+    """Links between the roots of a region's sets whose sizes and signatures allow the similarity."""
+    fewest = fewest_equal_values(percent)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame, firsts in _whole_groups(batches, ["order", "region"]):
             values, sizes = _values(frame), frame["n_shingles"].to_numpy(np.int64)
-            order, found = frame["order"].to_numpy(), []
+            order, roots, found = frame["order"].to_numpy(), frame["root"].to_numpy(np.int64), []
             for a, b in zip(firsts.tolist(), [*firsts[1:].tolist(), len(frame)]):
-                own = values[a:b]
-                own_sizes = sizes[a:b]
+                own, own_sizes, own_roots = values[a:b], sizes[a:b], roots[a:b]
 
-                def near(i: int, others: np.ndarray | slice = slice(None)) -> np.ndarray:
+                def near(i: int | np.ndarray, others: np.ndarray | slice = slice(None)) -> np.ndarray:
                     small, large = np.minimum(own_sizes[others], own_sizes[i]), np.maximum(own_sizes[others], own_sizes[i])
-                    return ((own[others] == own[i]).sum(axis=-1) >= fewest) & (100 * small >= percent * large)
+                    alike = ((own[others] == own[i]).sum(axis=-1) >= fewest) & (100 * small >= percent * large)
+                    return alike | (own_roots[others] == own_roots[i])
 
                 # In the region's order, the longest common prefixes are those of neighbours.
                 ranked = np.lexsort(own[:, orders[order[a]][depth : depth + 8][::-1]].T)
-                joined = near(ranked[:-1], ranked[1:])
-                pairs = np.c_[ranked[:-1], ranked[1:]][joined].tolist() if joined.all() else _forest(b - a, near)
-                found += [(a + i, a + j) for i, j in pairs]
-            yield _links(frame, found)
+                joined = near(ranked[:-1], ranked[1:]).all()
+                pairs = np.c_[ranked[:-1], ranked[1:]] if joined else np.array(_forest(b - a, near), int).reshape(-1, 2)
+                links = np.sort(own_roots[pairs], axis=1)
+                found.append(np.unique(links[links[:, 0] < links[:, 1]], axis=0))
+            yield pd.DataFrame(np.concatenate(found), columns=["a", "b"])
 
     return run
 
 
-def candidate_links(sets: DataFrame, percent: int = MIN_SIMILARITY_PERCENT, region_rows: int = REGION_ROWS) -> DataFrame:
-    """Links (a, b) that connect all sets of ``percent`` similarity or more, and some others.
+def candidate_families(sets: DataFrame, percent: int = MIN_SIMILARITY_PERCENT, region_rows: int = REGION_ROWS) -> DataFrame:
+    """``(set_id, family)`` of every set: sets of ``percent`` similarity or more share a family, and some others do.
 
-    ``sets`` has set_id, n_shingles and signature. Sets that still crowd a region
-    at the last depth are linked with its smallest id, without comparison.
+    ``sets`` has set_id, n_shingles and signature. Orders are taken in waves. Sets
+    that a wave has joined count as one in the next, which only looks at
+    regions that still hold several. Sets that crowd a region even at the last
+    depth join its family without comparison.
     """
-    left, found = sets, []
-    for level, (depth, count) in enumerate(DEPTHS):
-        rows = saved(left.select("set_id", "signature").mapInPandas(_regions(depth, count), "order int, region long, set_id long"), "regions")
-        shared = rows.groupBy("order", "region").agg(F.count(F.lit(1)).alias("rows"), F.min("set_id").alias("low")).where("rows > 1")
-        shared = saved(shared, "shared-regions")
-        placed = rows.join(shared, ["order", "region"])
-        found.append(
-            placed.where(F.col("rows") <= region_rows)
-            .select("order", "region", "set_id")
-            .join(sets.select("set_id", "n_shingles", "signature"), "set_id")
-            .repartition("order", "region")
-            .sortWithinPartitions("order", "region")
-            .mapInPandas(_alike(depth, count, percent), "a long, b long")
-        )
-        crowded = placed.where(F.col("rows") > region_rows)
-        if level == len(DEPTHS) - 1:
-            found.append(crowded.select(F.col("set_id").alias("a"), F.col("low").alias("b")).where("a != b"))
-        elif shared.where(F.col("rows") > region_rows).isEmpty():
+    families = sets.select("set_id", F.col("set_id").alias("family"))
+    left = sets
+    for level, (depth, waves) in enumerate(DEPTHS):
+        last, crowds = level == len(DEPTHS) - 1, []
+        for wave, count in enumerate(waves):
+            orders = _orders(depth, wave, count)
+            rows = left.select("set_id", "signature").mapInPandas(_regions(orders, depth), "order int, region long, set_id long")
+            joined = families.where("set_id != family").withColumnRenamed("family", "root")
+            rows = saved(rows.join(joined, "set_id", "left").withColumn("root", F.coalesce("root", "set_id")), "regions")
+            shared = rows.groupBy("order", "region").agg(F.count(F.lit(1)).alias("rows"), F.min("root").alias("low"), F.max("root").alias("high"))
+            placed = rows.join(saved(shared.where("low < high"), "shared-regions"), ["order", "region"])
+            links = (
+                placed.where(F.col("rows") <= region_rows)
+                .select("order", "region", "set_id", "root")
+                .join(sets.select("set_id", "n_shingles", "signature"), "set_id")
+                .repartition("order", "region")
+                .sortWithinPartitions("order", "region")
+                .mapInPandas(_alike(orders, depth, percent), "a long, b long")
+            )
+            crowded = placed.where(F.col("rows") > region_rows)
+            if last:
+                links = links.unionByName(crowded.select(F.col("root").alias("a"), F.col("low").alias("b")))
+            else:
+                crowds.append(saved(crowded.select("set_id").distinct(), "crowded-sets"))
+            roots = connected_components(links).withColumnRenamed("node", "family")
+            families = families.join(roots, "family", "left").select("set_id", F.coalesce("root", "family").alias("family"))
+            families = saved(families, "families")
+        crowds = [c for c in crowds if not c.isEmpty()]
+        if not crowds:
             break
-        else:
-            left = saved(sets.join(crowded.select("set_id").distinct(), "set_id", "left_semi"), "crowded-sets")
-    links = found[0]
-    for more in found[1:]:
-        links = links.unionByName(more)
-    return links
+        for ids in crowds[1:]:
+            crowds[0] = crowds[0].unionByName(ids)
+        left = saved(sets.join(crowds[0].distinct(), "set_id", "left_semi"), "crowded-sets")
+    return families
 
 
 def _confirm(percent: int):
@@ -305,8 +316,9 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = M
     sets = sketched.where("digest is not null").groupBy("digest").agg(first, F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature"))
     sets = saved(sets.withColumn("set_id", F.monotonically_increasing_id()), "distinct-sets")
 
-    families = connected_components(candidate_links(sets, percent)).select(F.col("node").alias("set_id"), F.col("root").alias("family"))
-    ends = families.unionByName(families.select(F.col("family").alias("set_id"), "family")).distinct()
+    families = candidate_families(sets, percent)
+    shared = families.where("set_id != family")
+    ends = shared.unionByName(shared.select(F.col("family").alias("set_id"), "family")).distinct()
     wanted = saved(sets.join(ends, "set_id").select("family", "set_id", "digest", "first.doc_id", "first.text_hash"), "family-members")
 
     @F.pandas_udf("binary")

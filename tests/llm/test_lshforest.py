@@ -79,7 +79,8 @@ def test_crowded_regions_lose_no_link(spark, region_rows):
     hashes = {i: lshforest.shingle_hashes(t) for i, t in texts.items()}
     rows = [(i, len(h), lshforest.signature(h).tobytes()) for i, h in hashes.items()]
     sets = spark.createDataFrame(rows, "set_id long, n_shingles long, signature binary")
-    found = _classes(texts, [(r.a, r.b) for r in lshforest.candidate_links(sets, region_rows=region_rows).collect()])
+    found = {r.set_id: r.family for r in lshforest.candidate_families(sets, region_rows=region_rows).collect()}
+    assert found.keys() == texts.keys()
     assert all(found[i] == found[j] for i, j in _similar({i: set(h.tolist()) for i, h in hashes.items()}))
 
 
