@@ -16,8 +16,8 @@ from bazaarlens.sources.listings import LISTINGS_SCHEMA, read_listings
 def listing_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the listings as CSV with a header and read them back by the declared schema."""
     path = fresh_path(spark, "listings_csv")
-    write_csv(read_listings(spark, data_dir), path)
-    return read_csv(spark, path, LISTINGS_SCHEMA)
+    write_csv(read_listings(spark, data_dir), path, line_safe=True)
+    return read_csv(spark, path, LISTINGS_SCHEMA, line_safe=True)
 
 
 LISTING_CSV_ROUND_TRIP_SQL = (

@@ -1,5 +1,6 @@
 """Incremental ingest of newly arriving listing export files."""
 
 from bazaarlens.streaming.ingest import listing_stream, start_prepared_ingest
+from bazaarlens.streaming.intake import intake_outcomes, start_intake, take_in
 
-__all__ = ["listing_stream", "start_prepared_ingest"]
+__all__ = ["intake_outcomes", "listing_stream", "start_intake", "start_prepared_ingest", "take_in"]

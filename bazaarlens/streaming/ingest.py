@@ -14,16 +14,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from bazaarlens.operators.prepare import prepare_listings
+from bazaarlens.sources.csv import READ_OPTIONS, restored_text
 from bazaarlens.sources.listings import LISTINGS_SCHEMA
 
 
-def listing_stream(spark: SparkSession, source_dir: str, fmt: str = "parquet", max_files: int = 100) -> DataFrame:
-    """A streaming DataFrame of listing rows from files arriving in ``source_dir``."""
+def listing_stream(
+    spark: SparkSession, source_dir: str, fmt: str = "parquet", max_files: int = 100, line_safe: bool = False
+) -> DataFrame:
+    """A streaming DataFrame of listing rows from files arriving in ``source_dir``.
+
+    CSV files are read as ``read_csv`` reads them, with the same ``line_safe``.
+    """
     reader = spark.readStream.schema(LISTINGS_SCHEMA).option("maxFilesPerTrigger", max_files)
     if fmt == "csv":
         # A malformed line stops the stream; NULLs in its place would be dropped unseen.
-        reader = reader.option("header", "true").option("escape", '"').option("mode", "FAILFAST")
-    return reader.format(fmt).load(source_dir)
+        reader = reader.options(**READ_OPTIONS)
+    rows = reader.format(fmt).load(source_dir)
+    return restored_text(rows) if fmt == "csv" and line_safe else rows
 
 
 def start_prepared_ingest(
@@ -33,13 +40,14 @@ def start_prepared_ingest(
     checkpoint_dir: str,
     fmt: str = "parquet",
     once: bool = True,
+    line_safe: bool = False,
 ) -> StreamingQuery:
     """Append prepared rows of new export files to the Parquet table at ``target_dir``.
 
     With ``once`` the query processes the files present now and stops
     (``availableNow``); otherwise it keeps watching the folder every minute.
     """
-    prepared = prepare_listings(listing_stream(spark, source_dir, fmt))
+    prepared = prepare_listings(listing_stream(spark, source_dir, fmt, line_safe=line_safe))
     writer = (
         prepared.writeStream.format("parquet")
         .option("path", target_dir)

@@ -53,5 +53,5 @@ def test_csv_keeps_line_breaks_and_backslashes(spark):
     texts = ["a\nb", "c\r\nd", "back\\slash", "\\n", "\\s\\", 'quo"te, comma', " spaced "]
     df = spark.createDataFrame(list(enumerate(texts)), "i int, t string")
     path = fresh_path(spark, "csv-lines")
-    write_csv(df, path)
-    assert [r.t for r in read_csv(spark, path, df.schema).orderBy("i").collect()] == texts
+    write_csv(df, path, line_safe=True)
+    assert [r.t for r in read_csv(spark, path, df.schema, line_safe=True).orderBy("i").collect()] == texts
