@@ -146,7 +146,20 @@ def with_split(df: DataFrame, weights: Sequence[float], names: Sequence[str], se
     to = F.least(F.col("_from") + COPIES_PER_BLOCK, F.col("_n")) - 1
     rows = blocks.repartition(*df.columns, "_from").withColumn("_copy", F.explode(F.sequence("_from", to)))
     drawn = rows.withColumn("_u", F.pmod(F.xxhash64(*df.columns, "_copy", F.lit(seed)), F.lit(1 << 53)) / (1 << 53))
-    split = F.lit(names[-1])
+    return drawn.select(*df.columns, _side(F.col("_u"), weights, names).alias("split"))
+
+
+def _side(draw: Column, weights: Sequence[float], names: Sequence[str]) -> Column:
+    side = F.lit(names[-1])
     for i in reversed(range(len(names) - 1)):
-        split = F.when(F.col("_u") < sum(weights[: i + 1]) / sum(weights), names[i]).otherwise(split)
-    return drawn.select(*df.columns, split.alias("split"))
+        side = F.when(draw < sum(weights[: i + 1]) / sum(weights), names[i]).otherwise(side)
+    return side
+
+
+def split_by_key(key: str, weights: Sequence[float], names: Sequence[str], seed: int) -> Column:
+    """The side of a row, drawn from ``key`` and the seed alone.
+
+    All rows of one key go to the same side, whatever else the table holds, and
+    nothing is shuffled.
+    """
+    return _side(F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(1 << 53)) / (1 << 53), weights, names)

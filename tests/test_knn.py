@@ -4,70 +4,102 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from bazaarlens.operators import knn as ops
+from bazaarlens.operators.features import split_by_key
 from bazaarlens.plans import knn as plans
-from tests.conftest import assert_same_rows
+from bazaarlens.sources.listings import read_listings
+from tests.conftest import assert_same_rows, newest_table
 
 
 @pytest.mark.parametrize(
     "job,sql",
     [
-        (plans.cosine_similarity_join, plans.COSINE_SIMILARITY_JOIN_SQL),
         (plans.knn_neighbors, plans.KNN_NEIGHBORS_SQL),
         (plans.knn_classify_probes, plans.KNN_CLASSIFY_PROBES_SQL),
     ],
-    ids=["cosine_similarity_join", "knn_neighbors", "knn_classify_probes"],
+    ids=["knn_neighbors", "knn_classify_probes"],
 )
 def test_matches_sql(spark, sf001, odd, job, sql):
     assert_same_rows(job(spark, sf001), sf001, sql)
     assert_same_rows(job(spark, odd), odd, sql)
 
 
-def test_edge_cosine_zero_norm(spark):
-    probes = spark.createDataFrame([(1, 1, 0.0, 0.0, 10.0)], "probe_id long, sales_count_week int, price double, rating_average double, _score double")
-    corpus = spark.createDataFrame(
-        [(10, 3, 4.0, 0.0, 1.0), (11, 0, 0.0, 0.0, 2.0)], "_id long, sales_count_week int, price double, rating_average double, _score double"
-    )
-    got = {r._id: r.similarity for r in ops.cosine_similarity_join(probes, corpus).collect()}
-    assert got == {10: pytest.approx(0.6), 11: 0.0}
-
-
 def test_edge_vote_prefers_close_neighbour(spark):
     nb = spark.createDataFrame([(1, 1, 0.9, 1), (1, 2, 0.8, 0), (1, 3, 0.7, 0)], "probe_id long, rank int, similarity double, label int")
     r = ops.knn_vote(nb).collect()[0]
     assert r.prediction == 1 and r.vote == pytest.approx(0.9)
 
 
-def test_blocks_and_partitions_agree_with_numpy(spark):
-    rng = np.random.default_rng(3)
-    n, m = 3000, 37
-    corpus = [(int(i), int(rng.integers(0, 5)), float(rng.integers(1, 50) * 1000), float(rng.integers(0, 11) / 2), float(rng.random() * 400)) for i in range(n)]
-    probes = [(int(j), int(rng.integers(0, 5)), float(rng.integers(1, 50) * 1000), float(rng.integers(0, 11) / 2), 1.0) for j in range(m)]
-    schema = "{} long, sales_count_week int, price double, rating_average double, _score double"
-    cdf = spark.createDataFrame(corpus, schema.format("_id")).repartition(7)
-    pdf = spark.createDataFrame(probes, schema.format("probe_id"))
-    got = ops.knn_neighbors(pdf, cdf, 3, block=10).collect()
-    c = np.array([r[1:4] for r in corpus], dtype=float)
-    cn = np.sqrt((c * c).sum(1))
-    for p in probes:
-        v = np.array(p[1:4], dtype=float)
-        sims = (c @ v) / (cn * np.sqrt(v @ v))
-        kth = np.sort(sims)[-3]
-        mine = [r for r in got if r.probe_id == p[0]]
-        assert len(mine) == 3
-        assert all(r.similarity >= kth * (1 - 1e-12) for r in mine)
-
-
-def test_four_features_match_numpy(spark):
+def _exact(corpus, queries, k):
+    """(similarity, ids) of the k best corpus rows per query, by similarity and then id."""
+    unit = lambda m: m / np.where((n := np.sqrt((m * m).sum(axis=1, keepdims=True))) == 0, 1, n)
+    sims = unit(queries) @ unit(corpus).T
+    order = np.argsort(-sims, axis=1, kind="stable")[:, :k]
+    return np.take_along_axis(sims, order, axis=1), order
+
+
+def _listing_like(seed, n):
+    """Vectors made up for the test: many on the price axis, many repeats, a few zero and some spread out."""
+    rng = np.random.default_rng(seed)
+    m = np.c_[rng.poisson(0.5, n), rng.integers(0, 40, n) * 10_000.0, rng.integers(0, 11, n) / 2.0 * (rng.random(n) < 0.6)]
+    m[: n // 20] = rng.normal(size=(n // 20, 3))
+    return m
+
+
+@pytest.mark.parametrize("leaf_rows,scan", [(20, 0), (400, 0), (10**6, 0), (20, 1000)])
+def test_every_way_of_searching_matches_numpy(spark, monkeypatch, leaf_rows, scan):
+    monkeypatch.setattr(ops, "LEAF_ROWS", leaf_rows)
+    corpus, queries = _listing_like(1, 3000), _listing_like(2, 500)
+    schema = "{} long, sales_count_week double, price double, rating_average double"
+    cdf = spark.createDataFrame([(i, *v) for i, v in enumerate(corpus.tolist())], schema.format("_id")).withColumn("_score", F.lit(1.0))
+    qdf = spark.createDataFrame([(i, *v) for i, v in enumerate(queries.tolist())], schema.format("probe_id"))
+    got = ops.knn_neighbors(qdf, cdf.repartition(7), 3, scan_queries=scan).orderBy("probe_id", "rank").collect()
+    assert [(r.probe_id, r.rank) for r in got] == [(i, r) for i in range(len(queries)) for r in (1, 2, 3)]
+    sims, ids = _exact(corpus, queries, 3)
+    assert np.allclose([r.similarity for r in got], sims.ravel(), rtol=0, atol=1e-12)
+    clear = np.abs(np.diff(np.c_[sims, _exact(corpus, queries, 4)[0][:, 3]], axis=1)).min(axis=1) > 1e-12
+    found = np.array([r._id for r in got]).reshape(-1, 3)
+    assert clear.sum() > 20 and (found[clear] == ids[clear]).all()
+
+
+def test_four_features_match_numpy(spark, monkeypatch):
+    monkeypatch.setattr(ops, "LEAF_ROWS", 30)
     rng = np.random.default_rng(8)
     names = ["a", "b", "c", "d"]
-    corpus, probes = rng.normal(size=(400, 4)), rng.normal(size=(9, 4))
+    corpus, queries = rng.normal(size=(400, 4)), rng.normal(size=(9, 4))
     schema = " double, ".join(names) + " double"
     cdf = spark.createDataFrame([(i, 1.0, *row) for i, row in enumerate(corpus.tolist())], f"_id long, _score double, {schema}")
-    pdf = spark.createDataFrame([(i, *row) for i, row in enumerate(probes.tolist())], f"probe_id long, {schema}")
-    unit = lambda m: m / np.linalg.norm(m, axis=1, keepdims=True)
-    best = np.argsort(-(unit(probes) @ unit(corpus).T), axis=1)[:, :3]
-    for block in (4, 100):
-        got = ops.knn_neighbors(pdf, cdf, 3, block, names).orderBy("probe_id", "rank").collect()
-        assert [r._id for r in got] == best.ravel().tolist()
+    qdf = spark.createDataFrame([(i, *row) for i, row in enumerate(queries.tolist())], f"probe_id long, {schema}")
+    for scan in (0, 100):
+        got = ops.knn_neighbors(qdf, cdf, 3, names, scan_queries=scan).orderBy("probe_id", "rank").collect()
+        assert [r._id for r in got] == _exact(corpus, queries, 3)[1].ravel().tolist()
+
+
+def test_small_corpus_and_none(spark):
+    schema = "{} long, sales_count_week int, price double, rating_average double, _score double"
+    queries = spark.createDataFrame([(1, 1, 2.0, 3.0, 1.0), (2, 0, 0.0, 0.0, 1.0), (3, None, 1.0, 1.0, 1.0)], schema.format("probe_id"))
+    corpus = spark.createDataFrame([(8, 0, 0.0, 0.0, 1.0), (9, 1, 2.0, 3.0, 1.0)], schema.format("_id"))
+    for scan in (0, 10):
+        got = [(r.probe_id, r._id, round(r.similarity, 9)) for r in ops.knn_neighbors(queries, corpus, scan_queries=scan).orderBy("probe_id", "rank").collect()]
+        assert got == [(1, 9, 1.0), (1, 8, 0.0), (2, 8, 0.0), (2, 9, 0.0)]
+        assert ops.knn_neighbors(queries, corpus.limit(0), scan_queries=scan).count() == 0
+
+
+def test_validation_report_follows_its_predictions(spark, sf0001):
+    report = {r.metric: (r.value, r.listings) for r in plans.knn_validation_report(spark, sf0001).collect()}
+    predictions = newest_table(spark, "knn_predictions").toPandas()
+    assert len(report) == 7 and {n for _, n in report.values()} == {len(predictions)}
+    assert report["accuracy"][0] == pytest.approx((predictions.label == predictions.prediction).mean())
+    assert all(report[m][0] == report["accuracy"][0] for m in ("micro_precision", "micro_recall", "micro_f1"))
+    assert newest_table(spark, "knn_confusion_matrix").count() == 3
+
+
+def test_split_depends_on_the_key_alone(spark, sf0001):
+    listings = read_listings(spark, sf0001)
+    side = split_by_key("_id", (0.6, 0.2, 0.2), ("a", "b", "c"), 321).alias("side")
+    once = {r._id: r.side for r in listings.repartition(2).select("_id", side).collect()}
+    again = {r._id: r.side for r in listings.where("stock > 3").repartition(7).select("_id", side).collect()}
+    assert all(once[i] == s for i, s in again.items())
+    assert abs(sum(s == "a" for s in once.values()) / len(once) - 0.6) < 0.05
