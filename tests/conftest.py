@@ -15,7 +15,7 @@ import pytest
 
 from bazaarlens.session import build_session, checkpoint_root
 
-TABLES = ("listings", "knn_probes", "category_labels")
+TABLES = ("listings", "knn_probes", "category_labels", "events", "embeddings")
 
 
 def data_root() -> str:
