@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bazaarlens.functions.columns import columns_of, is_numeric
-from bazaarlens.operators.quantiles import exact_quantiles
+from bazaarlens.operators.quantiles import column_quantiles
 
 HISTOGRAM_BINS = 30
 # Multiplier of the interquartile range for the trimming fences.
@@ -162,75 +162,53 @@ def string_cardinality(df: DataFrame, cols: Sequence[str] | None = None) -> Data
     return distinct_counts(df, list(cols or columns_of(df, "string")))
 
 
-def unpivot_numeric(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Long form (column_name, value double) of the listed columns, NULLs dropped."""
-    stacked = df.select(
-        F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in cols]))
-    )
-    return stacked.where(F.col("value").isNotNull())
-
-
-def histogram_long(values: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
-    """Equal-width histogram per column of a long (column_name, value) table.
+def numeric_histograms(df: DataFrame, cols: Sequence[str] | None = None, bins: int = HISTOGRAM_BINS) -> DataFrame:
+    """Equal-width histogram of every numeric column with values (booleans excluded).
 
     lo and hi are the column's min and max (widened by 0.5 each way when
     equal); bins are left-closed and the last one is closed. All bins appear,
-    empty ones with frequency 0.
+    empty ones with frequency 0. One wide aggregate finds the bounds, and a
+    second pass counts (column, bin) pairs.
     """
-    bounds = values.groupBy("column_name").agg(F.min("value").alias("_mn"), F.max("value").alias("_mx"))
-    same = F.col("_mn") == F.col("_mx")
-    bounds = bounds.select(
-        "column_name",
-        F.when(same, F.col("_mn") - F.lit(0.5)).otherwise(F.col("_mn")).alias("_lo"),
-        F.when(same, F.col("_mx") + F.lit(0.5)).otherwise(F.col("_mx")).alias("_hi"),
-    ).withColumn("_w", (F.col("_hi") - F.col("_lo")) / F.lit(float(bins)))
-    binned = values.join(F.broadcast(bounds), "column_name").select(
+    cols = list(cols or columns_of(df, "numeric"))
+    values = [F.col(c).cast("double") for c in cols]
+    ends = df.agg(*(F.struct(F.min(v), F.max(v)).alias(f"_{i}") for i, v in enumerate(values))).first() if cols else ()
+    bounds, placed = [], []
+    for i, (low, high) in enumerate(ends):
+        if low is None:
+            continue
+        low, high = (low - 0.5, high + 0.5) if low == high else (low, high)
+        width = (high - low) / bins
+        bounds.append((i, cols[i], low, width))
+        bin_ = F.least(F.floor((values[i] - F.lit(low)) / F.lit(width)), F.lit(bins - 1)).cast("int")
+        placed.append(F.struct(F.lit(i).alias("_i"), F.when(values[i].isNotNull(), bin_).alias("bin")))
+    none = F.array().cast("array<struct<_i:int,bin:int>>")
+    binned = df.select(F.inline(F.array(*placed) if placed else none)).where(F.col("bin").isNotNull())
+    counts = binned.groupBy("_i", "bin").agg(F.count(F.lit(1)).alias("frequency"))
+    columns = df.sparkSession.createDataFrame(bounds, "_i int, column_name string, _lo double, _w double")
+    grid = columns.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
+    return grid.join(counts, ["_i", "bin"], "left").select(
         "column_name",
-        F.least(F.floor((F.col("value") - F.col("_lo")) / F.col("_w")), F.lit(bins - 1)).cast("int").alias("bin"),
+        "bin",
+        (F.col("_lo") + F.col("bin").cast("double") * F.col("_w")).alias("lower"),
+        (F.col("_lo") + (F.col("bin") + 1).cast("double") * F.col("_w")).alias("upper"),
+        F.coalesce(F.col("frequency"), F.lit(0).cast("bigint")).alias("frequency"),
     )
-    counts = binned.groupBy("column_name", "bin").agg(F.count(F.lit(1)).alias("frequency"))
-    grid = bounds.select("column_name", "_lo", "_w", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
-    return (
-        grid.join(counts, ["column_name", "bin"], "left")
-        .select(
-            "column_name",
-            "bin",
-            (F.col("_lo") + F.col("bin").cast("double") * F.col("_w")).alias("lower"),
-            (F.col("_lo") + (F.col("bin") + 1).cast("double") * F.col("_w")).alias("upper"),
-            F.coalesce(F.col("frequency"), F.lit(0).cast("bigint")).alias("frequency"),
-        )
-    )
-
-
-def numeric_histograms(df: DataFrame, cols: Sequence[str] | None = None, bins: int = HISTOGRAM_BINS) -> DataFrame:
-    """Equal-width histograms of every numeric column (booleans excluded)."""
-    cols = list(cols or columns_of(df, "numeric"))
-    return histogram_long(unpivot_numeric(df, cols), bins)
 
 
-def iqr_fences(values: DataFrame, k: float = IQR_K) -> DataFrame:
-    """Exact interpolated q1 and q3 per column and the inclusive fences q -/+ k * iqr."""
-    q = exact_quantiles(values, ["column_name"], "value", [0.25, 0.75])
-    iqr = F.col("q_1") - F.col("q_0")
-    return q.select(
-        "column_name",
-        F.col("q_0").alias("q1"),
-        F.col("q_1").alias("q3"),
-        (F.col("q_0") - F.lit(k) * iqr).alias("lower_fence"),
-        (F.col("q_1") + F.lit(k) * iqr).alias("upper_fence"),
-    )
+def iqr_fences(df: DataFrame, cols: Sequence[str], k: float = IQR_K) -> dict[str, tuple[float, float]]:
+    """Inclusive fences q1 - k * iqr and q3 + k * iqr of every column with values, from exact quartiles."""
+    quartiles = column_quantiles(df, cols, [0.25, 0.75])
+    return {c: (q1 - k * (q3 - q1), q3 + k * (q3 - q1)) for c, (q1, q3) in quartiles.items() if q1 is not None}
 
 
 def trimmed_histograms(
     df: DataFrame, cols: Sequence[str] | None = None, bins: int = HISTOGRAM_BINS, k: float = IQR_K
 ) -> DataFrame:
-    """Histograms after trimming each column to its own exact IQR fences."""
-    cols = list(cols or columns_of(df, "numeric"))
-    values = unpivot_numeric(df, cols)
-    fences = iqr_fences(values, k)
-    kept = values.join(F.broadcast(fences), "column_name").where(
-        (F.col("value") >= F.col("lower_fence")) & (F.col("value") <= F.col("upper_fence"))
-    )
-    return histogram_long(kept.select("column_name", "value"), bins).select(
-        "column_name", "bin", "lower", "upper", "frequency"
-    )
+    """Histograms after trimming each column to its own exact IQR fences.
+
+    The fences are two numbers per column, so trimming is a plain projection.
+    """
+    fences = iqr_fences(df, list(cols or columns_of(df, "numeric")), k)
+    kept = [F.when(F.col(c).cast("double").between(*ends), F.col(c)).alias(c) for c, ends in fences.items()]
+    return numeric_histograms(df.select(*kept), list(fences), bins)

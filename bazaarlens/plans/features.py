@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaarlens.functions.columns import columns_of
-from bazaarlens.operators import clean
+from bazaarlens.operators import clean, encoding
 from bazaarlens.operators import features as ops
 from bazaarlens.plans.cleaning import MEDIAN_FILL_COLUMNS, cleaned_listings, null_share_sql
 from bazaarlens.plans.profile import ALL_COLUMNS, STRING_COLUMNS
@@ -205,3 +205,43 @@ def train_test_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(
         rows, "column_name string, fill_value string, train_nulls bigint, test_nulls bigint, test_nulls_after bigint"
     )
+
+
+# Keys, codes that repeat a title, and links: no features of a model.
+NOT_FEATURES = (
+    "_id",
+    "categoryId",
+    "new_categoryId",
+    "status_id",
+    "photo_MEDIUM",
+    "photo_SMALL",
+    "vendor_id",
+    "vendor_identifier",
+    "vendor_owner_id",
+    "vendor_cityId",
+    "vendor_provinceId",
+    "vendor_status_id",
+    "vendor_statusId",
+    "_score",
+)
+
+
+def model_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored listings as encoded train and test rows: _id, split, label, features.
+
+    A listing's side depends on its ``_id`` alone, and columns, fills and text
+    values are learned from the training side, so other test rows never change
+    a training row. The rows of each side, the encoder (a row per feature with
+    its name and fill value) and the number of NULLs left are written as tables.
+    """
+    side = ops.split_by_key("_id", SPLIT_WEIGHTS, SPLIT_NAMES, SPLIT_SEED)
+    scored = read_listings(spark, data_dir).where(F.col("_score").isNotNull()).withColumn("split", side)
+    train = scored.where(F.col("split") == "train")
+    encoder = encoding.fit_encoder(train.drop("split"), NOT_FEATURES)
+    write_table(encoder.table(spark), "model_encoder")
+    encoded = scored.select("_id", "split", F.col("_score").alias("label"), encoder.vector().alias("features"))
+    sides = [write_and_reload(encoded.where(F.col("split") == name), f"model_{name}") for name in SPLIT_NAMES]
+    rows = sides[0].unionByName(sides[1])
+    left = F.sum(F.size(F.filter("features", lambda x: x.isNull())))
+    write_table(rows.groupBy("split").agg(F.count(F.lit(1)).alias("rows"), left.alias("nulls_left")), "model_nulls_left")
+    return rows

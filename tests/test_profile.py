@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from bazaarlens.operators.quantiles import exact_quantiles
+from bazaarlens.operators.quantiles import column_quantiles
 from bazaarlens.plans import profile as plans
 from bazaarlens.plans import ranking as rplans
 from tests.conftest import assert_same_rows
@@ -38,16 +38,15 @@ def test_matches_sql(spark, sf001, odd, job, sql):
 @pytest.mark.parametrize("accuracy", [100_000, 50])
 def test_exact_quantiles_match_numpy(spark, accuracy):
     rng = np.random.default_rng(7)
-    a = rng.integers(0, 40, 3000).astype(float)  # many ties
-    b = rng.normal(size=2001)
-    rows = [("a", float(x)) for x in a] + [("b", float(x)) for x in b] + [("c", 5.0), ("d", None)]
-    df = spark.createDataFrame(rows, "k string, v double")
-    got = {r.k: r for r in exact_quantiles(df, ["k"], "v", [0.25, 0.5, 0.75], accuracy=accuracy).collect()}
-    for key, arr in (("a", a), ("b", b)):
-        for i, p in enumerate([0.25, 0.5, 0.75]):
-            assert got[key][f"q_{i}"] == pytest.approx(float(np.quantile(arr, p)), rel=1e-12, abs=1e-12)
-    assert got["c"].q_1 == 5.0
-    assert "d" not in got or got["d"].q_0 is None
+    ties, spread = rng.integers(0, 40, 3000), rng.normal(size=3000)
+    rows = [(int(a), float(b) if i < 2001 else None, 5.0 if i == 9 else None, None) for i, (a, b) in enumerate(zip(ties, spread))]
+    df = spark.createDataFrame(rows, "ties int, spread double, single double, empty double")
+    probs = [0.0, 0.25, 0.5, 0.999, 1.0]
+    for parts in (1, 6):
+        got = column_quantiles(df.repartition(parts), df.columns, probs, accuracy)
+        assert got["ties"] == pytest.approx(np.quantile(ties, probs).tolist(), rel=1e-12)
+        assert got["spread"] == pytest.approx(np.quantile(spread[:2001], probs).tolist(), rel=1e-12)
+        assert got["single"] == [5.0] * 5 and got["empty"] == [None] * 5
 
 
 def test_histograms_constant_column(spark):
