@@ -56,6 +56,8 @@ AROUND_WORDS = set(
 MAIN = {"article", "main"}
 MAIN_WORDS = set("article body content entry main post story text".split())
 _NAME = re.compile(r"[a-z]+|[A-Z][a-z]*")
+# Words that page builders also put at the end of the names of ordinary containers.
+ONLY_LEADING = {"widget"}
 # Elements that never hold a whole page, and names of text that can be longer than the article.
 NEVER_WRAPPERS = {"nav", "footer", "aside", "menu", "dialog"}
 LONG_AROUND_WORDS = set("comment comments consent cookie cookies disclaimer reactions related replies".split())
@@ -65,6 +67,22 @@ LEAST_ARTICLE_WORDS = 40
 SINGLE = INLINE | set("p h1 h2 h3 h4 h5 h6 li dt dd td th pre figcaption caption".split())
 
 
+def names_around(tag: str, names: list[str]) -> set[str]:
+    """Words in class, id and role names that place the element around an article.
+
+    On an element of one line or paragraph only a whole name counts: ``byline``
+    does, ``section-header`` says how the text looks.
+    """
+    found = set()
+    for name in names:
+        words = [w.lower() for w in _NAME.findall(name)]
+        if tag not in SINGLE:
+            found |= {w for i, w in enumerate(words) if w in AROUND_WORDS and not (i and w in ONLY_LEADING)}
+        elif len(words) == 1:
+            found |= AROUND_WORDS.intersection(words)
+    return found
+
+
 @dataclass
 class Element:
     """An open or closed element; ``parent`` is its position in the page's list."""
@@ -127,13 +145,13 @@ class _Flattener(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list) -> None:
         self._imply_ends(tag)
         if tag not in VOID:
-            names = {w.lower() for k, v in attrs if k in ("class", "id", "role") and v for w in _NAME.findall(v)}
-            parent = self._open[-1]
-            around = tag in AROUND or bool(names & AROUND_WORDS) and tag not in ("html", "body", "article", "main")
+            names = [name for k, v in attrs if k in ("class", "id", "role") and v for name in v.split()]
+            parent, marks = self._open[-1], names_around(tag, names)
+            around = tag in AROUND or bool(marks) and tag not in ("html", "body", "article", "main")
             at = len(self.elements)
-            named = tag not in SINGLE and bool(names & MAIN_WORDS)
+            named = tag not in SINGLE and any(w.lower() in MAIN_WORDS for name in names for w in _NAME.findall(name))
             self._open.append(at)
-            self.elements.append(Element(tag, parent, at if around else self.elements[parent].around, named, names & AROUND_WORDS))
+            self.elements.append(Element(tag, parent, at if around else self.elements[parent].around, named, marks))
             self._count[tag] += 1
             self._unread += tag in UNREAD
             self._links += tag == "a"
@@ -279,6 +297,13 @@ LABELLED_BLOCKS = (
     (33, 0.1, 25, 0.0, 18, 0.0, 0, 0, 1),
     (7, 0.0, 64, 0.0, 48, 0.0, 0, 0, 1),
     (8, 0.0, 3, 0.0, 90, 0.0, 0, 0, 1),
+    (3, 0.0, 90, 0.0, 80, 0.0, 0, 0, 1),
+    (2, 0.0, 60, 0.0, 70, 0.0, 0, 0, 1),
+    # the same: a heading and the items of a plain list
+    (4, 0.0, 0, 0.0, 3, 0.0, 0, 0, 1),
+    (3, 0.0, 4, 0.0, 2, 0.0, 0, 0, 1),
+    (2, 0.0, 3, 0.0, 3, 0.0, 0, 0, 1),
+    (3, 0.0, 2, 0.0, 0, 0.0, 0, 0, 1),
     # menus, link lists and stray short lines outside an article
     (1, 1.0, 1, 1.0, 1, 1.0, 0, 0, 0),
     (2, 1.0, 1, 1.0, 3, 1.0, 0, 0, 0),
@@ -287,7 +312,6 @@ LABELLED_BLOCKS = (
     (12, 0.9, 5, 0.8, 11, 0.9, 0, 0, 0),
     (30, 0.9, 12, 0.9, 25, 0.8, 0, 0, 0),
     (4, 0.0, 2, 1.0, 2, 1.0, 0, 0, 0),
-    (3, 0.0, 4, 0.0, 2, 0.0, 0, 0, 0),
     # menus, adverts, notices, comments and footers, inside a main element or not
     (1, 1.0, 0, 0.0, 1, 1.0, 1, 0, 0),
     (2, 1.0, 1, 1.0, 12, 0.0, 1, 0, 0),
@@ -330,7 +354,10 @@ def main_text(html: str | None, classifier: Tree | None = None) -> str:
 
 
 def with_main_text(pages: DataFrame, html: str = "html", into: str = "text") -> DataFrame:
-    """``pages`` with the main text of each page; a null page gives an empty text."""
+    """``pages`` with the main text of each page; a null page gives an empty text.
+
+    An existing column ``into`` is replaced.
+    """
     classifier = block_classifier()
 
     @F.pandas_udf("string")
