@@ -8,8 +8,9 @@ long-form DataFrame with a row per column (or per column and bin).
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,6 +34,8 @@ def simple_type(dtype: T.DataType) -> str:
 def role_of(dtype: T.DataType) -> str:
     if isinstance(dtype, T.BooleanType):
         return "boolean"
+    if isinstance(dtype, T.DecimalType):
+        return "decimal"
     if is_numeric(dtype):
         return "numeric"
     if isinstance(dtype, T.StringType):
@@ -46,6 +49,12 @@ def role_of(dtype: T.DataType) -> str:
     return "other"
 
 
+def roles_of(dtype: T.DataType) -> list[str]:
+    """All roles of a type, in order; a decimal is numeric too."""
+    role = role_of(dtype)
+    return ["decimal", "numeric"] if role == "decimal" else [role]
+
+
 def _long(row_df: DataFrame, items: list) -> DataFrame:
     return row_df.select(F.inline(F.array(*items)))
 
@@ -61,6 +70,14 @@ def _family(dtype: T.DataType) -> str:
     return "string"
 
 
+def _comparable(df: DataFrame, name: str) -> Column:
+    """A column in the type of its family; nested values as a digest of their exact JSON text."""
+    dtype = df.schema[name].dataType
+    if isinstance(dtype, (T.ArrayType, T.StructType, T.MapType)):
+        return F.sha2(F.to_json(F.struct(name), {"ignoreNullFields": "false"}), 256)
+    return F.col(name).cast(_family(dtype))
+
+
 def distinct_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Exact distinct values per column, a present NULL counted as one value.
 
@@ -75,7 +92,7 @@ def distinct_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     parts = []
     for fam, members in families.items():
         stacked = df.select(
-            F.inline(F.array(*[F.struct(F.lit(i).alias("_i"), F.col(c).cast(fam).alias("_v")) for i, c in members]))
+            F.inline(F.array(*[F.struct(F.lit(i).alias("_i"), _comparable(df, c).alias("_v")) for i, c in members]))
         )
         pairs = stacked.groupBy("_i", "_v").agg(F.lit(1).alias("_one"))
         parts.append(pairs.groupBy("_i").agg(F.count(F.lit(1)).alias("distinct_values")))
@@ -103,6 +120,16 @@ def column_roles(df: DataFrame) -> DataFrame:
     )
 
 
+def table_roles(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per table and column: all roles, distinct values (NULL as one) and binary flag."""
+    parts = []
+    for name, df in tables.items():
+        meta = df.sparkSession.createDataFrame([(f.name, roles_of(f.dataType)) for f in df.schema.fields], "column_name string, roles array<string>")
+        counted = meta.join(distinct_counts(df, df.columns), "column_name")
+        parts.append(counted.select(F.lit(name).alias("table_name"), "column_name", "roles", "distinct_values", (F.col("distinct_values") == 2).alias("is_binary")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def null_counts(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """One row: ``_rows`` and ``null_<c>`` for every column."""
     cols = list(cols or df.columns)

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+from decimal import Decimal
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from bazaarlens.operators.profile import table_roles
 from bazaarlens.operators.quantiles import column_quantiles
 from bazaarlens.plans import profile as plans
 from bazaarlens.plans import ranking as rplans
@@ -28,6 +32,8 @@ CASES = [
     (rplans.top_categories, rplans.TOP_CATEGORIES_SQL),
 ]
 
+T0 = datetime(2024, 1, 1)
+
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, sf001, odd, job, sql):
@@ -49,6 +55,19 @@ def test_exact_quantiles_match_numpy(spark, accuracy):
         assert got["single"] == [5.0] * 5 and got["empty"] == [None] * 5
 
 
+def test_roles_and_distinct_values_of_typed_columns(spark):
+    rows = [(1, Decimal("1.50"), ["a, b"], (1, None), T0), (2, Decimal("1.5"), ["a", "b"], (1, "x"), None), (2, None, None, None, T0)]
+    df = spark.createDataFrame(rows, "n int, money decimal(20,2), tags array<string>, vendor struct<id:int,name:string>, at timestamp")
+    found = {r.column_name: (r.roles, r.distinct_values, r.is_binary) for r in table_roles({"t": df}).collect()}
+    assert found == {
+        "n": (["numeric"], 2, True),
+        "money": (["decimal", "numeric"], 2, True),
+        "tags": (["array"], 3, False),
+        "vendor": (["struct"], 3, False),
+        "at": (["timestamp"], 2, True),
+    }
+
+
 def test_histograms_constant_column(spark):
     from bazaarlens.operators.profile import numeric_histograms
 
