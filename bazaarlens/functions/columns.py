@@ -49,11 +49,6 @@ def score_class_label(score: str | Column) -> Column:
     )
 
 
-def as_double(df: DataFrame, name: str) -> Column:
-    """A numeric or boolean column as double; booleans become 1.0 and 0.0."""
-    return F.col(name).cast("double")
-
-
 def is_numeric(dtype: T.DataType) -> bool:
     return isinstance(dtype, NUMERIC_TYPES)
 
@@ -102,8 +97,3 @@ def equal_width_bin(x: Column, lo: Column, width: Column) -> Column:
 
 def bin_center(bin_: Column, lo: Column, width: Column) -> Column:
     return lo + (bin_ + F.lit(0.5)) * width
-
-
-def stack_columns(names: Sequence[str], value_exprs: Sequence[Column], key: str = "column_name", value: str = "value") -> Column:
-    """An array of (key, value) structs, one per column, for ``inline``."""
-    return F.array(*[F.struct(F.lit(n).alias(key), v.alias(value)) for n, v in zip(names, value_exprs)])

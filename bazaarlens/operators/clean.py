@@ -319,10 +319,6 @@ def iqr_filter(df: DataFrame, cols: Sequence[str], accuracy: int = OUTLIER_ACCUR
     return OutlierFilter(fences=fences_df, kept=kept, bounds=bounds)
 
 
-def is_numeric_type(dtype: T.DataType) -> bool:
-    return isinstance(dtype, (T.IntegerType, T.LongType, T.DoubleType, T.FloatType, T.ShortType, T.ByteType, T.DecimalType))
-
-
 @dataclass
 class Preprocessed:
     """Training and test tables filled and encoded from training statistics only."""

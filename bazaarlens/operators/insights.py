@@ -12,7 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bazaarlens.operators.joins import bounded_broadcast
 from bazaarlens.operators.summaries import binned_summary, grouped_summary, right_closed_summary, score_stats
 
 # Flags compared side by side by the combined flag report.
@@ -202,12 +201,11 @@ def media_impact(prepared: DataFrame) -> DataFrame:
         (F.col("photo_MEDIUM").isNotNull() | F.col("photo_SMALL").isNotNull()).alias("has_photo"),
         F.col("video_ORIGINAL").isNotNull().alias("has_video"),
     )
-    # The id with both flags in its low bits: the minimum of a number needs no sort.
-    packed = F.col("_id") * 4 + F.col("has_photo").cast("int") * 2 + F.col("has_video").cast("int")
+    # The id with both flags as its last digit to base 4: the minimum of a number needs no sort.
+    packed = F.col("_id").cast("decimal(20,0)") * 4 + F.col("has_photo").cast("int") * 2 + F.col("has_video").cast("int")
     per_name = flags.groupBy("name").agg(F.min(packed).alias("_first"), F.avg("_score").alias("name_score"))
-    return per_name.groupBy(
-        (F.col("_first").bitwiseAND(F.lit(2)) != 0).alias("has_photo"), (F.col("_first").bitwiseAND(F.lit(1)) != 0).alias("has_video")
-    ).agg(F.avg("name_score").alias("avg_score"), F.count("name").alias("names"))
+    both = F.pmod("_first", F.lit(4)).cast("int")
+    return per_name.groupBy((both >= 2).alias("has_photo"), (both % 2 == 1).alias("has_video")).agg(F.avg("name_score").alias("avg_score"), F.count("name").alias("names"))
 
 
 def flag_score_comparison(prepared: DataFrame, flags: Sequence[str] = LISTING_FLAGS) -> DataFrame:
@@ -233,7 +231,7 @@ def category_label_lookup(listings: DataFrame, labels: DataFrame) -> DataFrame:
     """Listings per category title with its English label, or the title itself.
 
     Titles are grouped first, so only one row per distinct title meets the
-    lookup; the lookup side is a small table joined by broadcast after a size check.
+    lookup; the lookup side is a small table, which Spark broadcasts if its size allows.
     """
     per_title = listings.groupBy("categoryTitle").agg(F.count(F.lit(1)).alias("listings"))
     return translate_titles(per_title, labels, "categoryTitle", "label").select("categoryTitle", "label", "listings")
@@ -242,5 +240,5 @@ def category_label_lookup(listings: DataFrame, labels: DataFrame) -> DataFrame:
 def translate_titles(df: DataFrame, labels: DataFrame, title: str, out: str) -> DataFrame:
     """Add ``out`` = the English label of ``title`` when the lookup has it, else the title."""
     lookup = labels.select(F.col("category_title").alias("_t"), F.col("label_en").alias("_en"))
-    joined = df.join(bounded_broadcast(lookup), F.col(title) == F.col("_t"), "left")
+    joined = df.join(lookup, F.col(title) == F.col("_t"), "left")
     return joined.withColumn(out, F.coalesce(F.col("_en"), F.col(title))).drop("_t", "_en")

@@ -13,7 +13,7 @@ from bazaarlens.operators import features as ops
 from bazaarlens.plans.cleaning import MEDIAN_FILL_COLUMNS, cleaned_listings, null_share_sql
 from bazaarlens.plans.profile import ALL_COLUMNS, STRING_COLUMNS
 from bazaarlens.session import write_and_reload, write_table
-from bazaarlens.sources.listings import read_listings
+from bazaarlens.sources.listings import LISTINGS_SCHEMA, read_listings
 
 # Listing statuses: three titles, so three indicator columns at least.
 STATUS_LEVELS = 3
@@ -46,8 +46,14 @@ CLEANED_ROWS_SQL = (
 
 
 def levelled_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned listings with the eight level columns added."""
-    return ops.add_levels(cleaned_listings(spark, data_dir))
+    """Cleaned listings with the eight level columns added.
+
+    A measure or flag that cleaning dropped as mostly NULL has NULL levels and no items.
+    """
+    cleaned = cleaned_listings(spark, data_dir)
+    needed = (*ops.LEVEL_COLUMNS, *ops.ITEM_FLAGS, "rating_average", "_score")
+    dropped = {c: F.lit(None).cast(LISTINGS_SCHEMA[c].dataType) for c in needed if c not in cleaned.columns}
+    return ops.add_levels(cleaned.withColumns(dropped) if dropped else cleaned)
 
 
 def listing_levels(spark: SparkSession, data_dir: str) -> DataFrame:

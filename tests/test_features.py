@@ -102,3 +102,12 @@ def test_value_arrays_follow_cleaned_columns(spark, odd):
         assert first[cleaned.columns.index(c)] == row[c]
     for c in bool_cols:
         assert first[cleaned.columns.index(c)] in ("true", "false")
+
+
+def test_a_mostly_null_measure_has_no_levels_and_no_items(spark, sf0001, tmp_path):
+    listings = read_listings(spark, sf0001).withColumn("stock", F.when(F.col("_id") % 2 == 0, F.col("stock")))
+    listings.write.parquet(str(tmp_path / "listings.parquet"))
+    levels = plans.listing_levels(spark, str(tmp_path))
+    assert levels.count() > 0 and levels.where("stock_category IS NOT NULL OR price_category IS NULL").count() == 0
+    items = plans.listing_transactions(spark, str(tmp_path)).select(F.explode("items").alias("item"))
+    assert items.where("item LIKE 'stock%'").count() == 0

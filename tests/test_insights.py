@@ -92,3 +92,11 @@ def test_price_by_weight_bin_matches_pandas(spark, sf0001):
         assert found[k].listings == size
         assert found[k].avg_price == pytest.approx(mean)
         assert found[k].bin_center == pytest.approx(low + (k + 0.5) * width)
+
+
+def test_media_impact_with_the_largest_ids(spark):
+    top = 2**63 - 1
+    rows = [("a", top, 4.0, None, "s", None), ("a", top - 1, 2.0, None, None, "v"), ("b", -(2**63), 1.0, "m", None, "v")]
+    df = spark.createDataFrame(rows, "name string, _id long, _score double, photo_MEDIUM string, photo_SMALL string, video_ORIGINAL string")
+    found = {(r.has_photo, r.has_video): (r.avg_score, r.names) for r in ops.media_impact(df).collect()}
+    assert found == {(False, True): (3.0, 1), (True, True): (1.0, 1)}
