@@ -97,3 +97,12 @@ def equal_width_bin(x: Column, lo: Column, width: Column) -> Column:
 
 def bin_center(bin_: Column, lo: Column, width: Column) -> Column:
     return lo + (bin_ + F.lit(0.5)) * width
+
+
+def has_photo() -> Column:
+    """Whether a listing has a photo of any size."""
+    return F.col("photo_MEDIUM").isNotNull() | F.col("photo_SMALL").isNotNull()
+
+
+def has_video() -> Column:
+    return F.col("video_ORIGINAL").isNotNull()

@@ -7,12 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bazaarlens.functions.columns import has_photo, has_video
 from bazaarlens.session import write_and_reload
 
 # Arabic yeh and kaf, and the Persian letters that stand for them here.
 ARABIC_LETTERS, PERSIAN_LETTERS = "يك", "یک"
 # White space and the zero-width non-joiner, which part the words of a title.
 WORD_GAPS = r"[\s\p{Z}\x{200C}]+"
+# Rows a word must be on to be reported, and scores a mean must rest on to be compared.
+LEAST_LISTINGS = 10
 # Width of a price band as a share of the price, by which a product's offers are ranked in parts.
 PRICE_BAND = 0.02
 
@@ -119,3 +122,98 @@ def repeat_kinds(rows: DataFrame, key: str, changing: Sequence[str]) -> DataFram
     )
     items = [F.struct(F.lit(kind).alias("kind"), F.col(f"{kind}_rows").alias("surplus_rows"), F.col(f"{kind}_keys").alias("listings")) for kind in surplus]
     return counts.select(F.inline(F.array(*items)))
+
+
+def vendor_table(listings: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
+    """One row per ``key`` with the most frequent value of each attribute, its row count and ``conflicts``.
+
+    Ties go to the smallest value; NULL only if there is no other. ``conflicts``
+    names the attributes with more than one value. Rows with the same attributes
+    are counted first, so a vendor with very many listings is a few rows from there on.
+    """
+    alike = listings.groupBy(key, *attributes).agg(F.count(F.lit(1)).alias("rows"))
+    value = {"text": "string", "real": "double", "whole": "bigint"}
+    places = {c: {"string": "text", "double": "real"}.get(kind, "whole") for c, kind in listings.dtypes}
+
+    def entry(position: int, name: str) -> Column:
+        values = [(F.col(name) if place == places[name] else F.lit(None)).cast(kind).alias(place) for place, kind in value.items()]
+        return F.struct(F.lit(position).alias("position"), *values)
+
+    entries = alike.select(key, "rows", F.inline(F.array(*(entry(i, c) for i, c in enumerate(attributes)))))
+    counted = entries.groupBy(key, "position", *value).agg(F.sum("rows").alias("rows"))
+    known = F.coalesce(*(F.col(v).cast("string") for v in value)).isNotNull()
+    settled = counted.groupBy(key, "position").agg(
+        F.min(F.when(known, F.struct(-F.col("rows"), *value))).alias("best"),
+        F.count_if(known).alias("values"),
+        F.sum("rows").alias("rows"),
+    )
+
+    def settled_value(position: int, name: str) -> Column:
+        return F.max(F.when(F.col("position") == position, F.col(f"best.{places[name]}"))).cast(listings.schema[name].dataType).alias(name)
+
+    names = F.array(*map(F.lit, attributes))
+    unsettled = F.array_sort(F.collect_list(F.when(F.col("values") > 1, F.col("position"))))
+    return settled.groupBy(key).agg(
+        *(settled_value(i, c) for i, c in enumerate(attributes)),
+        F.max("rows").alias("listings"),
+        F.transform(unsettled, lambda i: F.get(names, i)).alias("conflicts"),
+    )
+
+
+def title_words(listings: DataFrame) -> DataFrame:
+    """Words on ten or more scored listings, with their mean score and its gap to the categories' means.
+
+    Scores are summed per word and category before they meet the category
+    means, so neither a common word nor a large category gathers in one task.
+    """
+    scored = listings.where(F.col("name").isNotNull() & F.col("_score").isNotNull())
+    usual = scored.groupBy(F.col("categoryId").alias("category")).agg(F.avg("_score").alias("usual"))
+    # Written, so that Spark knows its size when it chooses the join.
+    usual = write_and_reload(usual, "category_scores")
+    words = F.array_distinct(F.split(product_key("name"), " "))
+    each = scored.select(F.explode(words).alias("word"), "vendor_id", "categoryId", "_score").where("word != ''")
+    sums = each.groupBy("word", "vendor_id", "categoryId").agg(F.count(F.lit(1)).alias("n"), F.sum("_score").alias("score"))
+    lift = F.sum(F.col("score") - F.col("n") * F.col("usual")) / F.sum("n")
+    return (
+        sums.join(usual, sums["categoryId"].eqNullSafe(usual["category"]))
+        .groupBy("word")
+        .agg(
+            F.sum("n").alias("listings"),
+            F.count_distinct("vendor_id").alias("vendors"),
+            (F.sum("score") / F.sum("n")).alias("avg_score"),
+            # Adding zero turns -0.0 into 0.0.
+            (F.round(lift, 6) + F.lit(0.0)).alias("score_lift"),
+        )
+        .where(F.col("listings") >= LEAST_LISTINGS)
+    )
+
+
+def listing_advice(listings: DataFrame) -> DataFrame:
+    """For each listing, the feature it lacks that goes with the largest rise of the mean score in its category.
+
+    A rise counts if ten scores or more lie on both sides; ties go to the first name.
+    """
+    features = {
+        "delivery": F.col("has_delivery"),
+        "free_shipping": F.col("isFreeShipping"),
+        "photo": has_photo(),
+        "variation": F.col("has_variation"),
+        "video": has_video(),
+    }
+
+    def gain(flag: Column) -> Column:
+        score = F.col("_score")
+        having, lacking = F.when(flag, score), F.when(~flag, score)
+        enough = (F.count(having) >= LEAST_LISTINGS) & (F.count(lacking) >= LEAST_LISTINGS)
+        return F.when(enough, F.round(F.avg(having) - F.avg(lacking), 6))
+
+    gains = listings.groupBy(F.col("categoryId").alias("category")).agg(*(gain(flag).alias(f"gain_{name}") for name, flag in features.items()))
+    # Written, so that Spark knows its size and can split a category that holds most listings.
+    gains = write_and_reload(gains, "feature_gains")
+    # The smallest entry is the largest gain, and of equal gains the first name.
+    offers = [F.when(~flag & (F.col(f"gain_{name}") > 0), F.struct((-F.col(f"gain_{name}")).alias("loss"), F.lit(name).alias("name"))) for name, flag in features.items()]
+    return (
+        listings.join(gains, listings["categoryId"].eqNullSafe(gains["category"]))
+        .select("_id", "vendor_id", F.array_min(F.array(*offers)).alias("best"))
+        .select("_id", "vendor_id", F.col("best.name").alias("advice"), (-F.col("best.loss")).alias("expected_gain"))
+    )

@@ -1,10 +1,11 @@
-"""Market jobs: prices of the same product, a vendor against its rivals, and repeats in the export."""
+"""Market jobs: prices of products, vendors and their rivals, advice on listings, and repeats in the export."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bazaarlens.operators import market as ops
+from bazaarlens.session import write_and_reload, write_table
 from bazaarlens.sources.listings import LISTINGS_SCHEMA, read_listings
 
 # What a later crawl of the same listing may change.
@@ -61,3 +62,77 @@ SELECT 'exact_repeat' AS kind, CAST(sum(m - d) AS BIGINT) AS surplus_rows, count
 UNION ALL SELECT 'recrawl', CAST(sum(d - g) AS BIGINT), count(*) FILTER (WHERE d > g) FROM ids
 UNION ALL SELECT 'conflict', CAST(sum(g - 1) AS BIGINT), count(*) FILTER (WHERE g > 1) FROM ids
 """
+
+
+VENDOR_ATTRIBUTES = tuple(c for c in LISTINGS_SCHEMA.names if c.startswith("vendor_") and c != "vendor_id")
+
+
+def vendor_master_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One clean row per vendor, with the attributes on which its listings disagree.
+
+    Both halves of the flat export are written as tables: the vendors, and the
+    listings with ``vendor_id`` as their only vendor column.
+    """
+    listings = read_listings(spark, data_dir)
+    write_table(listings.drop(*VENDOR_ATTRIBUTES), "vendor_listings")
+    return write_and_reload(ops.vendor_table(listings, "vendor_id", VENDOR_ATTRIBUTES), "vendors")
+
+
+_SETTLED = "".join(
+    f"""
+, settled_{c} AS (
+    SELECT vendor_id, first({c} ORDER BY n DESC, {c}) AS {c}, count(*) AS n
+    FROM (SELECT vendor_id, {c}, count(*) AS n FROM listings WHERE {c} IS NOT NULL GROUP BY ALL) GROUP BY vendor_id)"""
+    for c in VENDOR_ATTRIBUTES
+)
+VENDOR_MASTER_TABLE_SQL = f"""
+WITH vendors AS (SELECT vendor_id, count(*) AS listings FROM listings GROUP BY vendor_id){_SETTLED}
+SELECT vendor_id, {", ".join(VENDOR_ATTRIBUTES)}, listings,
+       list_filter([{", ".join(f"CASE WHEN settled_{c}.n > 1 THEN '{c}' END" for c in VENDOR_ATTRIBUTES)}], lambda x: x IS NOT NULL) AS conflicts
+FROM vendors {" ".join(f"LEFT JOIN settled_{c} USING (vendor_id)" for c in VENDOR_ATTRIBUTES)}
+"""
+
+
+def title_word_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of product titles with the score of their listings, and how far it lies above the category's usual one."""
+    return ops.title_words(read_listings(spark, data_dir))
+
+
+TITLE_WORD_SCORES_SQL = f"""
+WITH scored AS (
+    SELECT vendor_id, _score, _score - avg(_score) OVER (PARTITION BY categoryId) AS lift,
+           trim(regexp_replace(translate(lower(name), '{ops.ARABIC_LETTERS}', '{ops.PERSIAN_LETTERS}'), '{ops.WORD_GAPS}', ' ', 'g')) AS title
+    FROM listings WHERE name IS NOT NULL AND _score IS NOT NULL)
+SELECT word, count(*) AS listings, count(DISTINCT vendor_id) AS vendors, avg(_score) AS avg_score, round(avg(lift), 6) + 0.0 AS score_lift
+FROM (SELECT *, unnest(list_distinct(string_split(title, ' '))) AS word FROM scored)
+WHERE word <> '' GROUP BY word HAVING count(*) >= {ops.LEAST_LISTINGS}
+"""
+
+
+def listing_improvement_advice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each listing should add first: photo, video, variation, delivery or free shipping."""
+    return ops.listing_advice(read_listings(spark, data_dir))
+
+
+_FLAGS = {
+    "delivery": "has_delivery",
+    "free_shipping": "isFreeShipping",
+    "photo": "(photo_MEDIUM IS NOT NULL OR photo_SMALL IS NOT NULL)",
+    "variation": "has_variation",
+    "video": "(video_ORIGINAL IS NOT NULL)",
+}
+_GAINS = " UNION ALL ".join(
+    f"""SELECT categoryId, '{name}' AS advice, round(avg(_score) FILTER ({flag}) - avg(_score) FILTER (NOT {flag}), 6) AS gain
+    FROM listings GROUP BY categoryId HAVING least(count(_score) FILTER ({flag}), count(_score) FILTER (NOT {flag})) >= {ops.LEAST_LISTINGS}"""
+    for name, flag in _FLAGS.items()
+)
+LISTING_IMPROVEMENT_ADVICE_SQL = f"""
+WITH numbered AS (SELECT *, row_number() OVER () AS place FROM listings)
+, gains AS ({_GAINS})
+, missing AS ({" UNION ALL ".join(f"SELECT place, categoryId, '{name}' AS advice FROM numbered WHERE NOT {flag}" for name, flag in _FLAGS.items())})
+, best AS (
+    SELECT place, first(m.advice ORDER BY gain DESC, m.advice) AS advice, max(gain) AS expected_gain
+    FROM missing m JOIN gains g ON m.advice = g.advice AND m.categoryId IS NOT DISTINCT FROM g.categoryId
+    WHERE gain > 0 GROUP BY place)
+SELECT _id, vendor_id, advice, expected_gain FROM numbered LEFT JOIN best USING (place)
+"""

@@ -6,12 +6,16 @@ import pytest
 
 from bazaarlens.operators import market as ops
 from bazaarlens.plans import market as plans
-from tests.conftest import assert_same_rows
+from bazaarlens.sources.listings import read_listings
+from tests.conftest import assert_same_rows, newest_table
 
 JOBS = {
     "product_price_comparison": (plans.product_price_comparison, plans.PRODUCT_PRICE_COMPARISON_SQL),
     "vendor_market_report": (plans.vendor_market_report, plans.VENDOR_MARKET_REPORT_SQL),
     "listing_repeat_report": (plans.listing_repeat_report, plans.LISTING_REPEAT_REPORT_SQL),
+    "vendor_master_table": (plans.vendor_master_table, plans.VENDOR_MASTER_TABLE_SQL),
+    "title_word_scores": (plans.title_word_scores, plans.TITLE_WORD_SCORES_SQL),
+    "listing_improvement_advice": (plans.listing_improvement_advice, plans.LISTING_IMPROVEMENT_ADVICE_SQL),
 }
 
 
@@ -45,3 +49,40 @@ def test_kinds_of_repeats(spark):
     rows = [(1, "a", 5), (1, "a", 5), (1, "a", 6), (2, None, None), (2, None, None), (3, "b", 1), (3, "c", 1), (4, "d", 1)]
     kinds = ops.repeat_kinds(spark.createDataFrame(rows, "_id long, name string, stock int"), "_id", ["stock"])
     assert {r.kind: (r.surplus_rows, r.listings) for r in kinds.collect()} == {"exact_repeat": (2, 2), "recrawl": (1, 1), "conflict": (1, 1)}
+
+
+def test_vendor_attributes_are_settled_one_by_one(spark):
+    # made-up vendors
+    rows = [(1, "b", 9, True), (1, "a", 9, False), (1, None, 10, None), (1, None, None, None), (2, None, None, None), (3, "x", 2, True), (3, "x ", 2, True), (3, "x ", 2, True)]
+    schema = "vendor_id long, name string, city int, delivery boolean"
+    found = {r.vendor_id: tuple(r)[1:] for r in ops.vendor_table(spark.createDataFrame(rows, schema), "vendor_id", ["name", "city", "delivery"]).collect()}
+    assert found == {
+        1: ("a", 9, False, 4, ["name", "city", "delivery"]),
+        2: (None, None, None, 1, []),
+        3: ("x ", 2, True, 3, ["name"]),
+    }
+
+
+def test_both_halves_of_the_export_are_written(spark, odd):
+    vendors = plans.vendor_master_table(spark, odd)
+    rows = newest_table(spark, "vendor_listings")
+    assert [c for c in rows.columns if c.startswith("vendor_")] == ["vendor_id"]
+    assert vendors.agg({"listings": "sum"}).first()[0] == rows.count() == read_listings(spark, odd).count()
+
+
+def test_a_word_on_every_row_lifts_nothing(spark):
+    # made-up titles
+    rows = [("Blue cup blue" if i % 2 else "CUP", i % 3, None if i % 5 else 1, 10.0 + i) for i in range(30)] + [("", 9, 1, 500.0), (None, 9, 1, 900.0)]
+    found = {r.word: r for r in ops.title_words(spark.createDataFrame(rows[:30], "name string, vendor_id long, categoryId int, _score double")).collect()}
+    assert (found["cup"].listings, found["cup"].vendors, found["cup"].score_lift) == (30, 3, 0.0)
+    assert found["blue"].listings == 15
+    with_empty = {r.word: r for r in ops.title_words(spark.createDataFrame(rows, "name string, vendor_id long, categoryId int, _score double")).collect()}
+    assert with_empty["cup"].listings == 30 and with_empty["cup"].score_lift < -10
+
+
+def test_advice_takes_the_largest_gain_and_the_first_of_equals(spark):
+    # made-up listings: variation and video come together, so their gains are equal
+    schema = "_id long, vendor_id long, categoryId int, photo_MEDIUM string, photo_SMALL string, video_ORIGINAL string, has_variation boolean, has_delivery boolean, isFreeShipping boolean, _score double"
+    rows = [(i, 1, None, "p", None, "v" if i % 2 else None, i % 2 == 1, None, i < 9, 50.0 + 20 * (i % 2)) for i in range(40)]
+    found = {r._id: (r.advice, r.expected_gain) for r in ops.listing_advice(spark.createDataFrame(rows, schema)).collect()}
+    assert found == {i: (None, None) if i % 2 else ("variation", 20.0) for i in range(40)}
