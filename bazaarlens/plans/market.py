@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bazaarlens.operators import market as ops
+from bazaarlens.operators.similar import similar_prices
 from bazaarlens.session import write_and_reload, write_table
 from bazaarlens.sources.listings import LISTINGS_SCHEMA, read_listings
 
@@ -136,3 +137,24 @@ WITH numbered AS (SELECT *, row_number() OVER () AS place FROM listings)
     WHERE gain > 0 GROUP BY place)
 SELECT _id, vendor_id, advice, expected_gain FROM numbered LEFT JOIN best USING (place)
 """
+
+
+def similar_product_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every product, how many others have nearly the same title, and the cheapest of them."""
+    return similar_prices(read_listings(spark, data_dir))
+
+
+SIMILAR_PRODUCT_PRICES_SQL = f"""
+WITH titles AS (
+    SELECT trim(regexp_replace(translate(lower(name), '{ops.ARABIC_LETTERS}', '{ops.PERSIAN_LETTERS}'), '{ops.WORD_GAPS}', ' ', 'g')) AS title, price
+    FROM listings WHERE name IS NOT NULL AND price > 0)
+, products AS (
+    SELECT list_sort(list_distinct(string_split(title, ' '))) AS words, array_to_string(words, ' ') AS product, min(price) AS lowest_price
+    FROM titles WHERE title <> '' GROUP BY ALL)
+, each AS (SELECT product, len(words) AS n, unnest(words) AS word FROM products)
+, matches AS (
+    SELECT a.product, b.product AS other FROM each a JOIN each b ON a.word = b.word AND a.product <> b.product AND 5 * b.n >= 4 * a.n AND 5 * a.n >= 4 * b.n
+    GROUP BY a.product, b.product, a.n, b.n HAVING 9 * count(*) >= 4 * (a.n + b.n))
+SELECT p.product, p.lowest_price, count(*) AS matches, first(o.product ORDER BY o.lowest_price, o.product) AS cheapest_match, min(o.lowest_price) AS cheapest_match_price
+FROM matches m JOIN products p ON m.product = p.product JOIN products o ON m.other = o.product GROUP BY p.product, p.lowest_price
+"""

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from bazaarlens.operators import market as ops
+from bazaarlens.operators.similar import similar_prices
 from bazaarlens.plans import market as plans
 from bazaarlens.sources.listings import read_listings
 from tests.conftest import assert_same_rows, newest_table
@@ -13,6 +16,7 @@ JOBS = {
     "product_price_comparison": (plans.product_price_comparison, plans.PRODUCT_PRICE_COMPARISON_SQL),
     "vendor_market_report": (plans.vendor_market_report, plans.VENDOR_MARKET_REPORT_SQL),
     "listing_repeat_report": (plans.listing_repeat_report, plans.LISTING_REPEAT_REPORT_SQL),
+    "similar_product_prices": (plans.similar_product_prices, plans.SIMILAR_PRODUCT_PRICES_SQL),
     "vendor_master_table": (plans.vendor_master_table, plans.VENDOR_MASTER_TABLE_SQL),
     "title_word_scores": (plans.title_word_scores, plans.TITLE_WORD_SCORES_SQL),
     "listing_improvement_advice": (plans.listing_improvement_advice, plans.LISTING_IMPROVEMENT_ADVICE_SQL),
@@ -86,3 +90,28 @@ def test_advice_takes_the_largest_gain_and_the_first_of_equals(spark):
     rows = [(i, 1, None, "p", None, "v" if i % 2 else None, i % 2 == 1, None, i < 9, 50.0 + 20 * (i % 2)) for i in range(40)]
     found = {r._id: (r.advice, r.expected_gain) for r in ops.listing_advice(spark.createDataFrame(rows, schema)).collect()}
     assert found == {i: (None, None) if i % 2 else ("variation", 20.0) for i in range(40)}
+
+
+def test_titles_of_all_lengths_match_as_in_a_plain_comparison(spark):
+    # made-up titles: each starts from a shared one and loses and gains some words
+    r = random.Random(4)
+    rows = []
+    for size in (1, 4, 5, 8, 9, 10, 12, 13, 14, 15, 16, 20, 26):
+        shared = [f"w{i}" for i in range(size)]
+        for _ in range(14):
+            own = r.sample(shared, size - r.randint(0, min(size - 1, size // 6 + 1))) + r.choices("abcdefgh", k=r.randint(0, size // 6 + 1))
+            r.shuffle(own)
+            rows.append((" ".join(own), float(r.randint(1, 9))))
+    lowest: dict = {}
+    for title, price in rows:
+        key = " ".join(sorted(set(title.split())))
+        lowest[key] = min(price, lowest.get(key, price))
+    expected = {}
+    for p in lowest:
+        a = set(p.split())
+        near = [(lowest[q], q) for q in lowest if q != p and 5 * len(a & set(q.split())) >= 4 * len(a | set(q.split()))]
+        if near:
+            expected[p] = (lowest[p], len(near), min(near)[1], min(near)[0])
+    found = similar_prices(spark.createDataFrame(rows, "name string, price double")).collect()
+    assert {r.product: tuple(r)[1:] for r in found} == expected
+    assert len(found) == len(expected) > 100
