@@ -25,8 +25,11 @@ from bazaarlens.llm.storage import saved
 ERROR_RATE = 0.05
 # Shorter items count as leaked only if they occur unchanged, as whole words.
 LEAST_CHARS = 40
-# Short items of fewer words occur in any text and say nothing about a leak.
+# Short items of fewer words occur in any text: they are reported, but drop no document.
 LEAST_WORDS = 4
+# Thai to Khmer, kana and Chinese characters: written without spaces, each counts as a word.
+_UNSPACED = r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff"
+_COUNTED_WORD = re.compile(rf"[{_UNSPACED}]|[^\s{_UNSPACED}]+")
 # Items per automaton; a larger set is matched in blocks, each with a pass of its own.
 ITEMS_PER_BLOCK = 20_000
 
@@ -74,6 +77,17 @@ def closest(masks: dict[str, int], size: int, text: str) -> tuple[int, int]:
     return best, best_end
 
 
+def stands_alone(text: str, start: int, end: int) -> bool:
+    """Whether no word of a normalised text goes on across the ends of a span."""
+    sides = text[max(0, start - 1) : start + 1] if start else "", text[end - 1 : end + 1]
+    return start >= 0 and all(len(side) < 2 or " " in side or any(len(_COUNTED_WORD.findall(c + "a")) == 2 for c in side) for side in sides)
+
+
+def is_telling(item: str, least_chars: int = LEAST_CHARS) -> bool:
+    """Whether a document with this normalised item must have it from the benchmark."""
+    return len(item) >= least_chars or len(_COUNTED_WORD.findall(item)) >= LEAST_WORDS
+
+
 class ItemMatcher:
     """Finds the items of one block in normalised texts."""
 
@@ -109,7 +123,7 @@ class ItemMatcher:
                     continue
                 tried.add((k, start))
                 _, item, most, masks, reverse = self._items[k]
-                if len(item) < self._least_chars and f" {text[max(0, start - 1) : start + len(item) + 1]} ".find(f" {item} ") < 0:
+                if len(item) < self._least_chars and not stands_alone(text, start, start + len(item)):
                     continue
                 if start >= 0 and text.startswith(item, start):
                     best[k] = (0, start, start + len(item))
@@ -147,13 +161,13 @@ def _matches(items: list[tuple[int, str]], error_rate: float, least_chars: int,
     return match.asNondeterministic()(text)
 
 
-def _blocks(items: DataFrame, least_chars: int, per_block: int) -> Iterator[list[tuple[int, str]]]:
+def _blocks(items: DataFrame, per_block: int) -> Iterator[list[tuple[int, str]]]:
     """Normalised items of bounded blocks, one block on the driver at a time."""
     blocks = items.count() // per_block + 1
     for k in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).select("item_id", "text").collect()
         block = {(r.item_id, normalised(r.text)) for r in rows if r.item_id is not None}
-        yield sorted(x for x in block if len(x[1]) >= least_chars or x[1].count(" ") + 1 >= LEAST_WORDS)
+        yield sorted(x for x in block if x[1])
 
 
 def benchmark_matches(
@@ -168,13 +182,13 @@ def benchmark_matches(
     Returns doc_id, item_id, the edit distance, and ``start`` and ``length`` of
     the passage in the original text. Case, punctuation and white space do not
     count. Items with fewer than ``least_chars`` normalised characters must occur
-    unchanged as whole words, and match nothing if they have fewer than
-    ``LEAST_WORDS`` words. Items without an id match nothing, nor do null or
+    unchanged as whole words; how many documents have such an item tells whether
+    it is just a common phrase. Items without an id match nothing, nor do null or
     empty texts. Repeated documents give repeated rows.
     """
     found = None
     blocks = list(range(items.count() // per_block + 1))
-    for block in _blocks(items, least_chars, per_block):
+    for block in _blocks(items, per_block):
         rows = docs.select("doc_id", F.explode(_matches(block, error_rate, least_chars, F.col("text"))).alias("m")).select("doc_id", "m.*")
         if len(blocks) > 1:
             rows = saved(rows, "matches")
@@ -191,13 +205,15 @@ def without_benchmarks(
 ) -> DataFrame:
     """The documents that contain no benchmark item, with their columns as they were.
 
-    Items count as in ``benchmark_matches``, but need no id. Null and empty texts
+    Items count as in ``benchmark_matches``, but need no id, and short ones of fewer
+    than ``LEAST_WORDS`` words drop nothing. Null and empty texts
     contain none; repeated rows stay.
     """
     items = items.select(F.lit(0).cast("long").alias("item_id"), "text")
     blocks = items.count() // per_block + 1
-    for block in _blocks(items, least_chars, per_block):
-        docs = docs.where(F.size(_matches(block, error_rate, least_chars, F.col("text"))) == 0)
+    for block in _blocks(items, per_block):
+        telling = [x for x in block if is_telling(x[1], least_chars)]
+        docs = docs.where(F.size(_matches(telling, error_rate, least_chars, F.col("text"))) == 0)
         if blocks > 1:
             docs = saved(docs, "without-matches")
     return docs

@@ -1,7 +1,8 @@
 """Leaked credentials in texts, with a random forest against false alarms.
 
-Any long run of key-like characters is a candidate; most are checksums, ids,
-paths or placeholders. The forest tells them apart by length, character
+Any long run of key-like characters is a candidate, and so is any value, however
+short, that is assigned to a name like "password" or stands in the login of a
+URL. Most are checksums, ids, paths, plain words or placeholders. The forest tells them apart by length, character
 transitions, dictionary coverage, likeness to a path and neighbouring words.
 """
 
@@ -10,6 +11,7 @@ from __future__ import annotations
 import random
 import re
 import string
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -39,11 +41,19 @@ _CANDIDATE = re.compile(
     rf"(?P<block>{_PRIVATE_KEY})|(?<![\w+/=.~-])(?=[A-Za-z0-9+/=_.~@:-]{{16}})(?>(?:{_NAMED}){{0,8}})"
     r"(?P<run>(?=[\w+/=.~@:-]{0,60}\d|[\w-]*[a-z][A-Z])[A-Za-z0-9+/=_.~@:-]{16,})"
 )
+# The password in scheme://user:password@host.
+_LOGIN = re.compile(r"://[^\s/:@]*:(?P<value>[^\s/@]+)@")
+# A value after an assignment sign, up to its closing mark or the next space.
+_ASSIGNED = re.compile(r"(?<=[\w\"'` ])(?:=>|:=|[=:])[ \t]{0,2}(?:(?P<mark>[\"'`])(?P<quoted>[^\"'`\s]+)(?P=mark)|(?P<bare>[^\s\"'`,;&<>(){}\[\]]+))")
+# Keys with the public prefixes of large issuers.
+_ISSUED = re.compile(r"(?:AKIA|ASIA)[A-Z0-9]{16}|gh[oprsu]_\w{36}|github_pat_\w{40}|glpat-[\w-]{20}|xox[abeprs]-[\w-]{10}|AIza[\w-]{35}|[rs]k_live_\w{16}")
 _CONTEXT_CHARS = 40
 _WORDS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 
 # Words that stand before real keys, and before values that only look like keys.
 KEY_WORDS = set("access api apikey auth authorization bearer client credential credentials key passphrase passwd password private pwd secret token".split())
+# Names whose values are looked at whatever their length.
+SECRET_NAMES = set("apikey credential credentials key passphrase passwd password pwd secret token".split())
 HARMLESS_WORDS = set(
     "build certificate checksum commit digest email etag file hash host id image integrity md5 number order page path phone public revision see sha sha256 trace url uuid version visit".split()
 )
@@ -72,6 +82,8 @@ FEATURES = (
     "harmless_word",
     "assigned",
     "private_key_block",
+    "url_login",
+    "issued",
 )
 _CLASS = bytes.maketrans(
     (string.ascii_lowercase + string.ascii_uppercase + string.digits).encode(), b"a" * 26 + b"A" * 26 + b"0" * 10
@@ -79,16 +91,37 @@ _CLASS = bytes.maketrans(
 
 
 def candidates(text: str) -> list[tuple[int, int]]:
-    """Spans of a text's private key blocks and key-like runs.
+    """Spans of a text's private key blocks, URL passwords, values of secret names and key-like runs, in order.
 
-    A name and assignment sign before a run and punctuation after it do not belong to it.
+    A name and assignment sign before a value and punctuation after it do not
+    belong to it. Where spans overlap, the kind named first counts.
     """
-    spans = []
+    blocks, runs = [], []
     for m in _CANDIDATE.finditer(text):
         start, found = m.start(m.lastgroup), m[m.lastgroup]
         end = start + len(found.rstrip(".:=") if m.lastgroup == "run" and not found.endswith("==") else found.rstrip())
         if end - start >= 16:
-            spans.append((start, end))
+            (runs if m.lastgroup == "run" else blocks).append((start, end))
+    others = [m.span("value") for m in _LOGIN.finditer(text)] + _assigned_values(text)
+    if not others:
+        return sorted(blocks + runs)
+    spans: list[tuple[int, int]] = []
+    for start, end in blocks + others + runs:
+        at = bisect_left(spans, (start, end))
+        if (at == 0 or spans[at - 1][1] <= start) and (at == len(spans) or end <= spans[at][0]):
+            spans.insert(at, (start, end))
+    return spans
+
+
+def _assigned_values(text: str) -> list[tuple[int, int]]:
+    spans = []
+    for m in _ASSIGNED.finditer(text):
+        name = _WORDS.findall(text[max(0, m.start() - 24) : m.start()].rstrip(" \"'`"))
+        if name and name[-1].lower() in SECRET_NAMES:
+            start, end = m.span("quoted" if m["mark"] else "bare")
+            end = end if m["mark"] else start + len(m["bare"].rstrip(".:?"))
+            if end > start:
+                spans.append((start, end))
     return spans
 
 
@@ -109,6 +142,8 @@ def features(text: str, start: int, end: int) -> tuple[float, ...]:
         any(w in HARMLESS_WORDS for w in nearest),
         before.rstrip(" \"'`").endswith(("=", ":")) or nearest[-1:] == ["bearer"],
         own.startswith("-----BEGIN "),
+        text.startswith("@", end) and "://" in before and before.endswith(":"),
+        _ISSUED.match(own) is not None,
     )
 
 
@@ -130,6 +165,16 @@ def labelled_findings(rows: int = TRAINING_FINDINGS, seed: int = 0) -> Iterator[
         lines = [some(keys + "+/", 64) for _ in range(r.randint(1, 26))] + [some(keys, 8, 20, 36) + "=="]
         return "\n".join([f"-----BEGIN {kind}-----", *lines, f"-----END {kind}-----"])
 
+    def password() -> str:
+        """Letters with digits or signs among them, or a word with some behind it."""
+        signs = "!#$%*+-?_^~"
+        mixed = some(keys + string.digits + signs, 7, 8, 10, 12, 14) + some(string.digits + signs, 1)
+        return r.choice([mixed, r.choice(DICTIONARY).title() + some(string.digits, 2, 4) + some(signs, 1), some(string.ascii_lowercase, 5, 7) + some(string.digits, 1, 3)])
+
+    def issued() -> str:
+        capitals = string.ascii_uppercase + string.digits
+        return r.choice(["AKIA" + some(capitals, 16), "ghp_" + some(keys, 36), "xoxb-" + some(string.digits, 12) + "-" + some(keys, 24), "AIza" + some(keys, 35)])
+
     found = 0
     while found < rows:
         real = r.random() < 0.5
@@ -137,7 +182,15 @@ def labelled_findings(rows: int = TRAINING_FINDINGS, seed: int = 0) -> Iterator[
             value = r.choice([some(hexes, 32, 40, 64), some(keys, 20, 32, 40, 48), some(keys + "+/", 40, 44, 64), "sk_live_" + some(keys, 24), some(hexes, 32, 40).upper()])
             name = r.choice(sorted(KEY_WORDS))
             lead = r.choice([f'{name} = "', f"{name}: ", f"{name}=", f"my {name} is ", f'"{name}": "', "bearer ", f"{words('_')}_{name} = '", f"{words('_')}_{name}=", f"{name}:", f"?{name}=", f"--{name}="])
-            if r.random() < 0.1:
+            kind = r.random()
+            if kind > 0.7:
+                name = r.choice(sorted(SECRET_NAMES))
+                value, lead = password(), r.choice([f"{name}: ", f"{name}=", f'{name} = "', f"{words('_')}_{name}=", f"the {name}: "])
+            elif kind > 0.6:
+                value, lead = issued(), r.choice(["", "use ", "we found ", "id ", lead])
+            elif kind > 0.55:
+                value, lead = password() + "@" + words("."), f"{r.choice(DICTIONARY)}://{r.choice(DICTIONARY)}:"
+            elif kind < 0.1:
                 value, lead = block(r.choice(["PRIVATE KEY", "RSA PRIVATE KEY", "EC PRIVATE KEY", "OPENSSH PRIVATE KEY"])), r.choice([lead, "", "\n"])
         else:
             value, lead = r.choice(
@@ -151,12 +204,13 @@ def labelled_findings(rows: int = TRAINING_FINDINGS, seed: int = 0) -> Iterator[
                     (words("_", 3) + "_here1", r.choice(['api_key = "', "token: ", "password = "])),
                     ("".join(w.title() for w in r.choices(DICTIONARY, k=4)) + "2", r.choice(["class ", "= ", "new ", "key: "])),
                     (r.choice("xX0*") * r.choice([16, 32]) + "0", r.choice(["token = ", "password: "])),
+                    (r.choice([r.choice(DICTIONARY), some(string.ascii_lowercase, 1, 3, 5, 8, 11), some(string.digits, 1, 2, 4), words("-"), "*" * 8, some(string.ascii_lowercase, 4, 7).title()]), f'{r.choice(sorted(SECRET_NAMES))}{r.choice([": ", " = ", "="])}'),
                     (some(hexes, 32, 40), r.choice(["the text then has ", "and ", "version ", "see revision "])),
                 ]
             )
         text = f'{words(" ")} {lead.upper() if r.random() < 0.15 else lead}{value}" {words(" ")}'
-        # Of a harmless block, one line is enough.
-        spans = candidates(text)[:1]
+        # Of a harmless block, a few lines are enough.
+        spans = candidates(text)[: 1 if real else 3]
         found += len(spans)
         yield from ((text, *span, real) for span in spans)
 

@@ -198,7 +198,8 @@ def _wrappers(elements: list[Element], words: list[int]) -> set[int]:
     ``words`` counts the words directly in each element that are not links. One
     marked element is chosen by the text in it and in no marked element further
     in: it holds ``main``, or more text than lies outside all marked elements
-    while no article is elsewhere. All marked elements around it are wrappers too.
+    while no article is elsewhere. Without a heading or article in it, no other
+    marked element may hold more text. All marked elements around it are wrappers too.
     """
     text: dict[int, int] = {0: 0}
     leads: dict[int, set[str]] = {}
@@ -219,7 +220,8 @@ def _wrappers(elements: list[Element], words: list[int]) -> set[int]:
             continue
         own = leads.get(k, set())
         alone = n > text[0] and articles <= {nearest[k]}
-        if "main" in own or alone and (own or text[0] < LEAST_ARTICLE_WORDS and not long[k]):
+        longest = n == max(text.values())
+        if "main" in own or alone and (own or text[0] < LEAST_ARTICLE_WORDS and longest and not long[k]):
             best = max(best, ("main" in own, n, k))
     found, up = set(), best[2]
     while up:

@@ -70,12 +70,15 @@ def branch_messages(messages: DataFrame) -> DataFrame:
 def reply_conversations(messages: DataFrame, branches: int = 1) -> DataFrame:
     """The best ``branches`` root-to-leaf paths of every reply tree, one formatted conversation a row.
 
-    ``messages``: id (unique), parent_id, role, text, score. A branch scores the
+    ``messages``: id, parent_id, role, text, score. Repeated rows count once; if
+    rows of one id differ, the smallest by parent_id, role, text and score counts. A branch scores the
     sum of its messages (null counts 0); ties go to the smaller leaf id. Returns
     root, leaf, rank, formatted and loss_spans: start (from 0) and length in
     characters of each assistant text inside ``formatted``. Null roles and texts
     count as empty; an empty table gives no rows.
     """
+    row = F.min(F.struct("parent_id", "role", "text", "score")).alias("row")
+    messages = saved(messages.where(F.col("id").isNotNull()).groupBy("id").agg(row).select("id", "row.*"), "messages")
     content = messages.select("id", "role", "text", F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("score"))
     path = branch_messages(messages.select("id", "parent_id"))
     branch = (

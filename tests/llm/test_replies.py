@@ -62,6 +62,14 @@ def test_missing_parents_are_roots_and_cycles_have_no_path(spark):
     assert replies.reply_conversations(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_repeated_messages_count_once(spark):
+    rows = _tree(60, 5)
+    once = replies.reply_conversations(spark.createDataFrame(rows, SCHEMA), branches=9).collect()
+    other = [(i, p, role, "~ later", s) for i, p, role, text, s in rows[:20] if p is not None and role and text is not None]
+    again = replies.reply_conversations(spark.createDataFrame(rows + rows[::2] + other, SCHEMA), branches=9).collect()
+    assert sorted(once) == sorted(again) and other
+
+
 def test_digests_of_plain_conversations(spark):
     rows = [(1, t, "assistant" if t % 2 else "user", text) for t, text in enumerate(TEXTS)]
     rows += [(None, 0, None, "no id"), (2, None, "assistant", "x"), (2, 1, "user", "y"), (2, 1, "user", "y")]
