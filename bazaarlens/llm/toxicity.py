@@ -34,8 +34,6 @@ MOST_UNLABELLED = 8000
 LEAST_SHARE = 0.02
 LEAST_EXAMPLES = 5
 LEAST_LIFT = 12.0
-# With fewer unlabelled documents, a feature of LEAST_SHARE cannot show that lift.
-LEAST_UNLABELLED = int(LEAST_LIFT / LEAST_SHARE)
 STEPS = 400
 LEARNING_RATE = 0.05
 WEIGHT_DECAY = 3e-5
@@ -159,17 +157,14 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Train on ``docs`` (doc_id, text) with the toxic rows of ``labels`` (doc_id, toxic) as examples.
 
-    Documents without a label are the unlabelled side; if there are fewer than
-    ``LEAST_UNLABELLED``, all documents are, with their labels hidden. Both sides
+    All documents are the unlabelled side, with their labels hidden. Both sides
     are bounded samples by document id. ``prior`` is the share of toxic documents; by
     default that of the labelled ones, else 5%.
     """
     if prior is None:
         prior = labels.agg(F.avg(F.col("toxic").cast("double"))).first()[0]
     toxic = _some_ids(labels.where(F.col("toxic") == 1), most_examples).withColumn("toxic", F.lit(True))
-    open_docs = docs.select("doc_id").join(labels.select("doc_id"), "doc_id", "left_anti")
-    enough = _some_ids(open_docs, LEAST_UNLABELLED).count() == LEAST_UNLABELLED
-    some = _some_ids(open_docs if enough else docs, most_unlabelled)
+    some = _some_ids(docs, most_unlabelled)
     chosen = toxic.unionByName(some.withColumn("toxic", F.lit(False)))
     # At most most_examples + most_unlabelled ids, so the broadcast is bounded.
     found = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("toxic", _features("text").alias("f"))
