@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 
 from bazaarlens.operators.summaries import range_bounds
 from bazaarlens.functions.columns import equal_width_bin
+from bazaarlens.session import in_parts
 
 MIN_SUPPORT = 0.05
 MIN_CONFIDENCE = 0.5
 RULE_MEASURES = ("support", "confidence", "lift")
+# Transactions that one task of the mining holds in memory, about 900 bytes each.
+ROWS_PER_TASK = 200_000
 
 
 @dataclass
@@ -34,7 +37,8 @@ def mine(tx: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float
     ``tx`` needs an ``items`` array without repeated items; it should be
     persisted or freshly written, as FP-Growth reads it more than once.
     """
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(tx.select("items"))
+    items = in_parts(tx.select("items"), ROWS_PER_TASK)
+    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(items)
     itemsets = model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").cast("bigint").alias("freq"))
     rules = model.associationRules.select(
         F.array_sort("antecedent").alias("antecedent"),

@@ -7,6 +7,7 @@ import math
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from bazaarlens.operators import rules as ops
 from bazaarlens.plans import rules as plans
@@ -111,3 +112,19 @@ def test_mining_job_writes_its_summary(spark, sf0001):
     summary = newest_table(spark, "rule_mining_summary").first()
     assert summary.rules == len(rules) > 0
     assert summary.min_lift == min(r.lift for r in rules) and summary.max_lift == max(r.lift for r in rules)
+
+
+def test_mining_holds_a_bounded_number_of_transactions_per_task(spark, monkeypatch):
+    tx = spark.createDataFrame([(["a", "b"],), (["a", "b"],), (["a", "c"],), (["d"],)] * 25, "items array<string>").coalesce(1)
+    seen = []
+
+    class Watched(ops.FPGrowth):
+        def fit(self, rows):
+            seen.extend(r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect())
+            return super().fit(rows)
+
+    monkeypatch.setattr(ops, "FPGrowth", Watched)
+    monkeypatch.setattr(ops, "ROWS_PER_TASK", 20)
+    rules = {(*r.antecedent, r.consequent): r.confidence for r in ops.mine(tx).rules.collect()}
+    assert sum(seen) == 100 and max(seen) <= 20
+    assert rules[("b", "a")] == 1 and abs(rules[("a", "b")] - 2 / 3) < 1e-12
