@@ -86,10 +86,14 @@ def nearest_vectors(rows: DataFrame, k: int, block_values: int = BLOCK_VALUES) -
     """
     sized = rows.withColumn("length", F.size("vector"))
     blocks = F.ceil(F.count(F.lit(1)) * F.col("length") / block_values).cast("int").alias("blocks")
-    dealt = sized.join(sized.groupBy("length").agg(blocks), "length").withColumn("block", F.pmod(F.xxhash64("row"), F.col("blocks")).cast("int"))
+    lengths = sized.groupBy("length").agg(blocks)
+    pairs = lengths.agg(F.sum(F.col("blocks").cast("long") * (F.col("blocks") + 1) / 2)).first()[0] or 0
+    dealt = sized.join(lengths, "length").withColumn("block", F.pmod(F.xxhash64("row"), F.col("blocks")).cast("int"))
     others = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
     paired = dealt.select("row", "id", "label", "vector", "length", "block", others)
     paired = paired.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("other")
+    # The work grows with the pairs, not with the bytes, so the number of tasks does too.
+    paired = paired.repartition(max(1, int(pairs)), "length", "low", "high")
     found = paired.groupBy("length", "low", "high").applyInPandas(_best_of_pair(k), "row long, neighbor long, label int, similarity double")
     w = Window.partitionBy("row").orderBy(F.desc("similarity"), "neighbor")
     return found.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)

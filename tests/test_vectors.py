@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
 from bazaarlens.operators import vectors
 from bazaarlens.plans import knn as plans
@@ -47,3 +48,16 @@ def test_mixed_lengths_zero_vectors_and_ties(spark, monkeypatch, block_values):
     scaled = [(i, y, [1.0, 1.0]) if i in (202, 203) else (i, y, v) for i, y, v in rows]
     assert got == {i: found for (i, _, _), found in zip(rows, _plain(scaled))}
     assert got[200] == ([], None)
+
+
+def test_pairs_of_blocks_are_spread_over_as_many_tasks(spark, monkeypatch):
+    compare = vectors._best_of_pair
+
+    def marked(k):
+        run = compare(k)
+        return lambda pair: run(pair).assign(label=TaskContext.get().partitionId())
+
+    monkeypatch.setattr(vectors, "_best_of_pair", marked)
+    rows = spark.createDataFrame([(i, i, 0, [float(i), 1.0]) for i in range(60)], "row long, id long, label int, vector array<double>")
+    found = vectors.nearest_vectors(rows, 59, block_values=12).toPandas()
+    assert len(found) == 60 * 59 and found.label.nunique() > 20  # 55 pairs
