@@ -103,3 +103,19 @@ def test_split_depends_on_the_key_alone(spark, sf0001):
     again = {r._id: r.side for r in listings.where("stock > 3").repartition(7).select("_id", side).collect()}
     assert all(once[i] == s for i, s in again.items())
     assert abs(sum(s == "a" for s in once.values()) / len(once) - 0.6) < 0.05
+
+
+def test_leaves_keep_their_size_in_a_larger_corpus(spark, monkeypatch):
+    build, depths = ops.build_tree, []
+
+    def watched(sample, rows):
+        depths.append(build(sample, rows).depth)
+        return build(sample, rows)
+
+    for name, value in (("build_tree", watched), ("SAMPLE_ROWS", 16), ("LEAF_ROWS", 8)):
+        monkeypatch.setattr(ops, name, value)
+    rows = [(i, i % 17, float(i % 23), float(i % 29), float(i)) for i in range(1, 513)]
+    corpus = spark.createDataFrame(rows, "_id long, sales_count_week int, price double, rating_average double, _score double")
+    asked = corpus.withColumnRenamed("_id", "probe_id")
+    by_index, by_scan = ({tuple(r) for r in ops.knn_neighbors(asked, corpus, 3, scan_queries=n).select("probe_id", "rank", "_id").collect()} for n in (0, 1000))
+    assert by_index == by_scan and min(depths) >= 5  # 64 leaves wanted
