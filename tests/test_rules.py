@@ -125,6 +125,6 @@ def test_mining_holds_a_bounded_number_of_transactions_per_task(spark, monkeypat
 
     monkeypatch.setattr(ops, "FPGrowth", Watched)
     monkeypatch.setattr(ops, "ROWS_PER_TASK", 20)
-    rules = {(*r.antecedent, r.consequent): r.confidence for r in ops.mine(tx).rules.collect()}
+    rules = {(*r.antecedent, *r.consequent): r.confidence for r in ops.mine(tx).rules.collect()}
     assert sum(seen) == 100 and max(seen) <= 20
     assert rules[("b", "a")] == 1 and abs(rules[("a", "b")] - 2 / 3) < 1e-12
