@@ -52,6 +52,11 @@ def test_split_is_the_same_for_any_partitioning(spark):
         assert abs(copies[name] / 25_000 - share) <= 4 * math.sqrt(share * (1 - share) / 25_000)
 
 
+def test_rows_that_occur_once_stay_where_they_are(spark):
+    out = fops.with_split(spark.range(0, 1000, 1, 4), (0.8, 0.2), ("train", "test"), 42)
+    assert [r.id for r in out.collect()] == list(range(1000))
+
+
 def test_split_sizes_are_written(spark, odd):
     out = plans.seeded_split(spark, odd)
     sizes = newest_table(spark, "seeded_split_sizes")
