@@ -7,6 +7,7 @@ import random
 import pytest
 
 from bazaarlens.operators import market as ops
+from bazaarlens.operators import similar
 from bazaarlens.operators.similar import similar_prices
 from bazaarlens.plans import market as plans
 from bazaarlens.sources.listings import read_listings
@@ -92,6 +93,36 @@ def test_advice_takes_the_largest_gain_and_the_first_of_equals(spark):
     assert found == {i: (None, None) if i % 2 else ("variation", 20.0) for i in range(40)}
 
 
+def test_long_titles_with_stock_phrases_are_counted_without_pairs(spark, monkeypatch):
+    # made-up titles: own words beside all or most of a shared text, and one title of own words only
+    r = random.Random(5)
+    stock = [f"s{i:02}" for i in range(18)]
+    rows = [(" ".join(stock[r.choice((0, 0, 1)) :] + r.sample("abcdefgh", r.randint(1, 6))), float(r.randint(1, 9))) for _ in range(150)]
+    rows += [(" ".join(f"x{i}" for i in range(size)), 5.0) for size in (15, 16)]
+    lowest: dict = {}
+    for title, price in rows:
+        key = " ".join(sorted(title.split()))
+        lowest[key] = min(price, lowest.get(key, price))
+    expected = {}
+    for p in lowest:
+        a = set(p.split())
+        near = [(lowest[q], q) for q in lowest if q != p and 5 * len(a & set(q.split())) >= 4 * len(a | set(q.split()))]
+        if near:
+            expected[p] = (lowest[p], len(near), min(near)[1], min(near)[0])
+
+    compared = []
+
+    def watched(titles):
+        compared.append(titles.where("not few").count())
+        return whole(titles)
+
+    whole = similar._compared
+    monkeypatch.setattr(similar, "_compared", watched)
+    found = similar_prices(spark.createDataFrame(rows, "name string, price double")).collect()
+    assert {r.product: tuple(r)[1:] for r in found} == expected and len(found) == len(expected) > 100
+    assert compared == [2]
+
+
 def test_titles_of_all_lengths_match_as_in_a_plain_comparison(spark):
     # made-up titles: each starts from a shared one and loses and gains some words
     r = random.Random(4)
